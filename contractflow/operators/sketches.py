@@ -19,14 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _cut(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    threshold = counts.nlargest(k + 1).iloc[-1]
-    cut = counts - threshold
-    return cut[cut > 0]
-
-
 def misra_gries(df: DataFrame, group_col: str, item_col: str, k: int) -> DataFrame:
     """Estimated counts ``(group, item, est)`` for at most ``k`` items per group.
 
@@ -34,6 +26,7 @@ def misra_gries(df: DataFrame, group_col: str, item_col: str, k: int) -> DataFra
     """
     item_type = df.schema[item_col].dataType
     group_type = df.schema[group_col].dataType
+    is_binary = isinstance(item_type, T.BinaryType)
     schema = T.StructType(
         [
             T.StructField(group_col, group_type),
@@ -42,18 +35,27 @@ def misra_gries(df: DataFrame, group_col: str, item_col: str, k: int) -> DataFra
         ]
     )
 
+    # Runs on Python workers: it refers only to pandas and its own closure.
     def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def cut(counts: pd.Series) -> pd.Series:
+            if len(counts) <= k:
+                return counts
+            threshold = counts.nlargest(k + 1).iloc[-1]
+            kept = counts - threshold
+            return kept[kept > 0]
+
+        binary = is_binary
         acc: dict = {}
         for pdf in batches:
             pdf = pdf[pdf[item_col].notna()]
             if pdf.empty:
                 continue
-            items = pdf[item_col].map(bytes) if isinstance(item_type, T.BinaryType) else pdf[item_col]
+            items = pdf[item_col].map(bytes) if binary else pdf[item_col]
             for g, part in items.groupby(pdf[group_col]):
                 counts = part.value_counts()
                 prev = acc.get(g)
                 merged = counts if prev is None else prev.add(counts, fill_value=0)
-                acc[g] = _cut(merged.astype("int64"), k)
+                acc[g] = cut(merged.astype("int64"))
         for g, counts in acc.items():
             yield pd.DataFrame({group_col: g, item_col: list(counts.index), "est": counts.values.astype("int64")})
 

@@ -114,7 +114,7 @@ def quarantine_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     from contractflow.plans.enrichment import stage_orders
 
     staged = stage_orders(Tables(spark, tables_dir))
-    return spark.read.parquet(staged.quarantine_path)
+    return spark.read.parquet(staged.quarantine_path).select(*RECORD, "value", "stage", "reason")
 
 
 def quarantine_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,4 +122,4 @@ def quarantine_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     from contractflow.plans.enrichment import stage_customers
 
     staged = stage_customers(Tables(spark, tables_dir))
-    return spark.read.parquet(staged.quarantine_path)
+    return spark.read.parquet(staged.quarantine_path).select(*RECORD, "value", "reason")

@@ -45,3 +45,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's outputs."""
     return f"{checkpoint_root(spark)}/contractflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (local, HDFS or object store)."""
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path``; empty when it does not exist."""
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]

@@ -39,16 +39,14 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BROKER_SCHEMA).parquet(path)
 
 
-def read_topic_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """A folder (or one file) of landed broker records as a file stream.
+def read_parquet_stream(spark: SparkSession, path: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder (or one file) of Parquet as a file stream; each new file is new input.
 
-    Stands in for the broker where no Kafka cluster is reachable; each new
-    Parquet file in the folder is a new batch of records.  A single file is
-    read through its parent folder with a glob filter.
+    A single file is read through its parent folder with a glob filter.
     """
-    reader = spark.readStream.schema(BROKER_SCHEMA)
+    if schema is None:
+        schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.endswith(".parquet") and not os.path.isdir(path):
@@ -57,6 +55,16 @@ def read_topic_stream(
     return reader.parquet(path)
 
 
+def read_topic_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Landed broker records as a file stream, standing in for the broker.
+
+    Each new Parquet file in the folder is a new batch of records.
+    """
+    return read_parquet_stream(spark, path, BROKER_SCHEMA, max_files_per_trigger)
+
+
 def read_kafka_stream(
     spark: SparkSession,
     topics: list[str],
