@@ -305,3 +305,82 @@ def profile_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
     job_ok = F.col("job_code").isNull()
     bnd_ok = F.size("boundary_errors") == 0
     return v.filter(job_ok != bnd_ok).select("product", *RECORD, "job_code", "boundary_errors")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+ROUTED_RECORDS_SQL = """
+WITH u AS (SELECT topic, "partition", "offset" FROM order_topic UNION
+           SELECT topic, "partition", "offset" FROM customer_topic UNION
+           SELECT topic, "partition", "offset" FROM other_topics)
+SELECT u.topic, u."partition", u."offset", r.product, r.owner, r.topic_out, r.product IS NOT NULL AS registered
+FROM u LEFT JOIN product_registry r ON u.topic = r.topic_in
+"""
+
+_HANDLED_SQL = """
+u AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM
+      (SELECT * FROM order_topic UNION ALL SELECT * FROM customer_topic UNION ALL SELECT * FROM other_topics)),
+lg AS (SELECT topic, "partition", "offset", min(processed_at) AS processed_at FROM consumer_log GROUP BY ALL),
+h AS (SELECT r.product, u.*, lg.processed_at,
+             (epoch_us(lg.processed_at) - epoch_us(u."timestamp")) / 1000.0 AS latency_ms
+      FROM u JOIN lg USING (topic, "partition", "offset") JOIN product_registry r ON u.topic = r.topic_in)
+"""
+
+SLA_REPORT_SQL = f"""
+WITH {_HANDLED_SQL},
+ranked AS (SELECT product, latency_ms, row_number() OVER (PARTITION BY product ORDER BY latency_ms) AS rn,
+                  count(*) OVER (PARTITION BY product) AS n FROM h),
+p AS (SELECT product, min(latency_ms) FILTER (WHERE rn >= ceil(0.99 * n)) AS p99_ms FROM ranked GROUP BY product),
+s AS (SELECT product, count(*) AS handled, max("timestamp") AS last_ts FROM h GROUP BY product),
+clock AS (SELECT max(processed_at) AS as_of FROM consumer_log),
+t AS (SELECT product,
+        CAST(regexp_extract(sla, 'p99\\s*<\\s*([0-9.]+)\\s*(ms|s)', 1) AS DOUBLE)
+          * CASE regexp_extract(sla, 'p99\\s*<\\s*([0-9.]+)\\s*(ms|s)', 2) WHEN 's' THEN 1000 ELSE 1 END AS p99_target_ms,
+        CAST(regexp_extract(sla, 'freshness\\s*<\\s*([0-9.]+)\\s*(ms|s)', 1) AS DOUBLE)
+          * CASE regexp_extract(sla, 'freshness\\s*<\\s*([0-9.]+)\\s*(ms|s)', 2) WHEN 's' THEN 1000 ELSE 1 END
+          AS freshness_target_ms
+      FROM product_registry)
+SELECT t.product, coalesce(s.handled, 0) AS handled, p.p99_ms, t.p99_target_ms,
+       (epoch_us(clock.as_of) - epoch_us(s.last_ts)) / 1000.0 AS freshness_ms, t.freshness_target_ms,
+       p.p99_ms < t.p99_target_ms AS meets_p99,
+       (epoch_us(clock.as_of) - epoch_us(s.last_ts)) / 1000.0 < t.freshness_target_ms AS meets_freshness
+FROM t LEFT JOIN s USING (product) LEFT JOIN p USING (product), clock
+"""
+
+SLA_BREACH_MINUTES_SQL = f"""
+WITH {_HANDLED_SQL},
+m AS (SELECT product, date_trunc('minute', processed_at) AS minute, latency_ms FROM h),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product, minute ORDER BY latency_ms) AS rn,
+                  count(*) OVER (PARTITION BY product, minute) AS n FROM m),
+t AS (SELECT product,
+        CAST(regexp_extract(sla, 'p99\\s*<\\s*([0-9.]+)\\s*(ms|s)', 1) AS DOUBLE)
+          * CASE regexp_extract(sla, 'p99\\s*<\\s*([0-9.]+)\\s*(ms|s)', 2) WHEN 's' THEN 1000 ELSE 1 END AS target
+      FROM product_registry)
+SELECT product, minute, count(*) AS handled,
+       min(latency_ms) FILTER (WHERE rn >= ceil(0.99 * n)) AS p99_ms, max(latency_ms) AS max_ms,
+       min(latency_ms) FILTER (WHERE rn >= ceil(0.99 * n)) >= any_value(t.target) AS breach
+FROM ranked JOIN t USING (product) GROUP BY product, minute
+"""
+
+CONSUMER_PROGRESS_SQL = """
+WITH rec AS (SELECT DISTINCT "partition", "offset", "timestamp" FROM order_topic),
+lg AS (SELECT group_id, "partition", "offset", count(*) AS n FROM consumer_log
+       WHERE topic = 'orders.input' GROUP BY ALL),
+parts AS (SELECT "partition", count(*) AS records, max("timestamp") AS max_ts FROM rec GROUP BY ALL),
+grid AS (SELECT g.group_id, p.* FROM (SELECT DISTINCT group_id FROM consumer_log) g CROSS JOIN parts p),
+hd AS (SELECT lg.group_id, lg."partition", count(rec."offset") AS handled,
+              count(rec."offset") FILTER (WHERE lg.n >= 2) AS replayed,
+              count(*) FILTER (WHERE rec."offset" IS NULL) AS unknown,
+              max(rec."offset") AS last_offset
+       FROM lg LEFT JOIN rec USING ("partition", "offset") GROUP BY ALL),
+runs AS (SELECT group_id, "partition", count(DISTINCT run_id) AS runs FROM consumer_log
+         WHERE topic = 'orders.input' GROUP BY ALL)
+SELECT grid.group_id, grid."partition", grid.records, coalesce(hd.handled, 0) AS handled,
+       coalesce(hd.replayed, 0) AS replayed, grid.records - coalesce(hd.handled, 0) AS unhandled,
+       coalesce(hd.unknown, 0) AS unknown, coalesce(runs.runs, 0) AS runs, hd.last_offset,
+       (SELECT count(*) FROM rec WHERE rec."partition" = grid."partition"
+          AND (hd.last_offset IS NULL OR rec."offset" > hd.last_offset)) AS lag_records,
+       CAST(floor((epoch_us(grid.max_ts) - epoch_us(lr."timestamp")) / 1000.0) AS BIGINT) AS lag_ms
+FROM grid LEFT JOIN hd USING (group_id, "partition") LEFT JOIN runs USING (group_id, "partition")
+LEFT JOIN rec lr ON lr."partition" = grid."partition" AND lr."offset" = hd.last_offset
+"""

@@ -178,3 +178,64 @@ def late_order_records(spark: SparkSession, tables_dir: str, threshold_ms: float
     recs = distinct_records(decoded.select(*RECORD, "orderId", "createdAt", "timestamp"), RECORD)
     late = instants.millis_between(F.col("timestamp"), F.col("createdAt"))
     return recs.withColumn("lateness_ms", late).filter(F.col("lateness_ms") > threshold)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what each report returns; tests compare the Spark jobs with it.
+
+_ALL_TOPICS_SQL = """
+    SELECT * FROM order_topic UNION ALL SELECT * FROM customer_topic UNION ALL SELECT * FROM other_topics
+"""
+
+DEDUPED_RECORDS_SQL = f"""
+WITH u AS ({_ALL_TOPICS_SQL})
+SELECT topic, "partition", "offset", any_value(key) AS key, any_value(value) AS value,
+       any_value("timestamp") AS "timestamp", count(*) AS copies
+FROM u GROUP BY topic, "partition", "offset"
+"""
+
+HOT_KEYS_SQL = f"""
+WITH u AS ({_ALL_TOPICS_SQL}),
+r AS (SELECT DISTINCT topic, "partition", "offset", key FROM u),
+n AS (SELECT topic, count(*) AS n FROM r GROUP BY topic),
+k AS (SELECT topic, key, count(*) AS records FROM r WHERE key IS NOT NULL GROUP BY topic, key),
+ranked AS (SELECT topic, key, records,
+                  row_number() OVER (PARTITION BY topic ORDER BY records DESC, key ASC) AS rank FROM k)
+SELECT ranked.topic, CAST(rank AS INTEGER) AS rank, key, records, records / n.n AS share
+FROM ranked JOIN n USING (topic) WHERE rank <= 10
+"""
+
+PAYLOAD_SIZES_SQL = f"""
+WITH u AS ({_ALL_TOPICS_SQL}),
+r AS (SELECT DISTINCT topic, "partition", "offset", octet_length(value) AS size FROM u),
+ranked AS (SELECT topic, size, row_number() OVER (PARTITION BY topic ORDER BY size) AS rn,
+                  count(*) OVER (PARTITION BY topic) AS n FROM r WHERE size IS NOT NULL),
+p AS (SELECT topic, min(CASE WHEN rn >= ceil(0.5 * n) THEN size END) AS p50_bytes,
+             min(CASE WHEN rn >= ceil(0.99 * n) THEN size END) AS p99_bytes FROM ranked GROUP BY topic)
+SELECT topic, count(*) AS records, count(*) FILTER (WHERE size IS NULL) AS null_values,
+       any_value(p.p50_bytes) AS p50_bytes, any_value(p.p99_bytes) AS p99_bytes, max(size) AS max_bytes,
+       count(*) FILTER (WHERE size > 10240) AS over_10kb
+FROM r LEFT JOIN p USING (topic) GROUP BY topic
+"""
+
+PARTITION_STATS_SQL = f"""
+WITH u AS ({_ALL_TOPICS_SQL}),
+c AS (SELECT topic, "partition", "offset", any_value(key) AS key, any_value(value) AS value,
+             any_value("timestamp") AS ts, count(*) AS copies FROM u GROUP BY ALL),
+l AS (SELECT *, lag(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev_ts FROM c)
+SELECT topic, "partition", count(*) AS records, sum(copies) - count(*) AS landing_repeats,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS gaps, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) FILTER (WHERE ts < prev_ts) AS out_of_order,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys, count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM l GROUP BY topic, "partition"
+"""
+
+REPEATED_PAYLOADS_SQL = f"""
+WITH u AS ({_ALL_TOPICS_SQL}),
+r AS (SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM u WHERE value IS NOT NULL)
+SELECT topic, value, count(*) AS records,
+       arg_min("partition", ("timestamp", "partition", "offset")) AS first_partition,
+       arg_min("offset", ("timestamp", "partition", "offset")) AS first_offset
+FROM r GROUP BY topic, value HAVING count(*) >= 2
+"""
