@@ -36,7 +36,8 @@ def parse_object(value: Column) -> Column:
         F.concat(F.lit("["), text, F.lit(","), digest.cast("string"), F.lit("]"))
     )
     whole = F.try_variant_get(wrapped, "$[1]", "bigint") == digest
-    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    # Valid JSON whose first non-blank character is "{" is an object.
+    is_object = text.rlike(r"^\s*\{")
     return F.when(
         F.is_valid_utf8(text) & whole & is_object,
         F.try_variant_get(wrapped, "$[0]", "variant"),
