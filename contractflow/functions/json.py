@@ -44,6 +44,28 @@ def parse_object(value: Column) -> Column:
     )
 
 
+def with_parsed_object(df, value_col: str, out_col: str, keep):
+    """``keep`` columns plus ``out_col``: the payload as a variant object, or null.
+
+    Same rules as :func:`parse_object`, in two projections so the parse and
+    the hash are each computed once per row (a value used under a ``CASE``
+    branch is not shared by common-subexpression elimination).
+    """
+    text = F.col(value_col).cast("string")
+    digest = F.xxhash64(text)
+    staged = df.select(
+        *keep,
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), digest.cast("string"), F.lit("]"))).alias("_wrapped"),
+        digest.alias("_digest"),
+        (F.is_valid_utf8(text) & text.rlike(r"^\s*\{")).alias("_shape_ok"),
+    )
+    whole = F.try_variant_get(F.col("_wrapped"), "$[1]", "bigint") == F.col("_digest")
+    return staged.select(
+        *keep,
+        F.when(F.col("_shape_ok") & whole, F.try_variant_get(F.col("_wrapped"), "$[0]", "variant")).alias(out_col),
+    )
+
+
 def field_path(name: str) -> str:
     """A variant path naming one top-level field, quoting any name."""
     escaped = name.replace("\\", "\\\\").replace('"', '\\"')
@@ -55,9 +77,12 @@ def get_field(record: Column, name: str) -> Column:
     return F.try_variant_get(record, field_path(name), "variant")
 
 
-def json_kind(v: Column) -> Column:
-    """The JSON type of a variant: absent, null, string, number, boolean, object or array."""
-    s = F.schema_of_variant(v)
+def json_kind(v: Column, schema: Column | None = None) -> Column:
+    """The JSON type of a variant: absent, null, string, number, boolean, object or array.
+
+    ``schema`` may pass a precomputed ``schema_of_variant(v)`` column.
+    """
+    s = F.schema_of_variant(v) if schema is None else schema
     return (
         F.when(v.isNull(), F.lit(ABSENT))
         .when(s == "VOID", F.lit(NULL))

@@ -43,16 +43,21 @@ def barrier(df: DataFrame) -> DataFrame:
 
 
 def _fields_frame(records: DataFrame, fields: Sequence[Field], keep: Sequence[str], value_col: str):
-    with_record = records.select(*keep, J.parse_object(F.col(value_col)).alias("_rec"))
-    return with_record.select(
+    """Per field: the variant ``_f<i>`` and its JSON kind ``_k<i>``, each computed once."""
+    n = range(len(fields))
+    with_record = J.with_parsed_object(records, value_col, "_rec", keep)
+    with_fields = with_record.select(
         *keep,
         F.col("_rec").isNull().alias("_malformed"),
         *[J.get_field(F.col("_rec"), f.name).alias(f"_f{i}") for i, f in enumerate(fields)],
-    ).select(
-        *keep,
-        "_malformed",
-        *[F.col(f"_f{i}") for i in range(len(fields))],
-        *[J.json_kind(F.col(f"_f{i}")).alias(f"_k{i}") for i in range(len(fields))],
+    )
+    with_schemas = with_fields.select(
+        *keep, "_malformed", *[F.col(f"_f{i}") for i in n],
+        *[F.schema_of_variant(F.col(f"_f{i}")).alias(f"_s{i}") for i in n],
+    )
+    return with_schemas.select(
+        *keep, "_malformed", *[F.col(f"_f{i}") for i in n],
+        *[J.json_kind(F.col(f"_f{i}"), F.col(f"_s{i}")).alias(f"_k{i}") for i in n],
     )
 
 
@@ -80,27 +85,31 @@ def decode_strict(
             values.append(F.when(k == J.NUMBER, J.as_double(v)).alias(f.name))
         elif f.type == "date-time":
             wrong.append(~k.isin(J.ABSENT, J.STRING))
-            ts = F.when(k == J.STRING, instants.parse_instant(J.as_string(v), zone_required=True))
-            bad_ts.append((k == J.STRING) & ts.isNull())
-            values.append(ts.alias(f.name))
+            values.append(F.when(k == J.STRING, J.as_string(v)).alias(f"_text{i}"))
+            bad_ts.append((k == J.STRING) & F.col(f.name).isNull())
         else:
             wrong.append(~k.isin(J.ABSENT, J.STRING))
             values.append(F.when(k == J.STRING, J.as_string(v)).alias(f.name))
-    typed = df.select(
+    kinds = [F.col(f"_k{i}") for i in range(len(fields))]
+    typed = df.select(*keep, "_malformed", *kinds, *values)
+    parsed = typed.select(
         *keep,
         "_malformed",
-        *values,
-        _any(missing).alias("_missing"),
-        _any(wrong).alias("_wrong"),
-        _any(bad_ts).alias("_bad_ts"),
+        *kinds,
+        *[
+            instants.parse_instant(F.col(f"_text{i}"), zone_required=True).alias(f.name)
+            if f.type == "date-time"
+            else F.col(f.name)
+            for i, f in enumerate(fields)
+        ],
     )
     code = (
         F.when(F.col("_malformed"), F.lit(MALFORMED))
-        .when(F.col("_missing"), F.lit(MISSING))
-        .when(F.col("_wrong"), F.lit(WRONG_TYPE))
-        .when(F.col("_bad_ts"), F.lit(BAD_TIMESTAMP))
+        .when(_any(missing), F.lit(MISSING))
+        .when(_any(wrong), F.lit(WRONG_TYPE))
+        .when(_any(bad_ts), F.lit(BAD_TIMESTAMP))
     )
-    out = typed.select(*keep, *[F.col(f.name) for f in fields], code.alias("code")).select(
+    out = parsed.select(*keep, *[F.col(f.name) for f in fields], code.alias("code")).select(
         *keep,
         *[F.when(F.col("code").isNull(), F.col(f.name)).alias(f.name) for f in fields],
         "code",
@@ -128,39 +137,47 @@ def check_contract(
     keep = list(keep)
     normalize = normalize or {}
     df = _fields_frame(records, fields, keep, value_col)
-    coerced, codes = [], []
+    n = range(len(fields))
+    coerced, type_ok = [], []
     for i, f in enumerate(fields):
         v, k = F.col(f"_f{i}"), F.col(f"_k{i}")
         if f.type == "number":
             text = J.as_string(v)
-            value = F.when(k == J.NUMBER, J.as_double(v)).when(
-                (k == J.STRING) & text.rlike(NUMERIC_TEXT), text.try_cast("double")
-            )
-            type_ok = (k == J.NUMBER) | ((k == J.STRING) & text.rlike(NUMERIC_TEXT))
-            parse_fail = F.lit(False)
+            numeric_text = (k == J.STRING) & text.rlike(NUMERIC_TEXT)
+            coerced.append(F.when(k == J.NUMBER, J.as_double(v)).when(numeric_text, text.try_cast("double")))
+            type_ok.append((k == J.NUMBER) | numeric_text)
         elif f.type == "date-time":
-            value = F.when(
-                k == J.STRING, instants.parse_instant(J.as_string(v), zone_required=False)
-            ).when(k == J.NUMBER, instants.instant_from_epoch_seconds(J.as_double(v)))
-            type_ok = k.isin(J.STRING, J.NUMBER)
-            parse_fail = value.isNull()
+            coerced.append(
+                F.when(k == J.STRING, instants.parse_instant(J.as_string(v), zone_required=False)).when(
+                    k == J.NUMBER, instants.instant_from_epoch_seconds(J.as_double(v))
+                )
+            )
+            type_ok.append(k.isin(J.STRING, J.NUMBER))
         else:
-            value = F.when(k == J.STRING, J.as_string(v))
-            type_ok = k == J.STRING
-            parse_fail = F.lit(False)
-        code = (
-            F.when(k == J.ABSENT, F.lit(MISSING) if f.required else F.lit(None))
-            .when(~type_ok, F.lit(WRONG_TYPE))
-            .when(parse_fail, F.lit(BAD_TIMESTAMP))
+            coerced.append(F.when(k == J.STRING, J.as_string(v)))
+            type_ok.append(k == J.STRING)
+    values = df.select(
+        *keep,
+        "_malformed",
+        *[F.col(f"_k{i}") for i in n],
+        *[c.alias(f"_c{i}") for i, c in zip(n, coerced)],
+        *[t.alias(f"_ok{i}") for i, t in zip(n, type_ok)],
+    )
+    codes = []
+    for i, f in enumerate(fields):
+        k, value = F.col(f"_k{i}"), F.col(f"_c{i}")
+        code = F.when(k == J.ABSENT, F.lit(MISSING) if f.required else F.lit(None)).when(
+            ~F.col(f"_ok{i}"), F.lit(WRONG_TYPE)
         )
+        if f.type == "date-time":
+            code = code.when(value.isNull(), F.lit(BAD_TIMESTAMP))
         if f.name in rules:
             fails, rule_code = rules[f.name]
             code = code.when(fails(value), F.lit(rule_code))
-        coerced.append(value.alias(f"_c{i}"))
         codes.append(code.alias(f"_e{i}"))
-    checked = df.select(*keep, "_malformed", *coerced, *codes)
+    checked = values.select(*keep, "_malformed", *[F.col(f"_c{i}") for i in n], *codes)
     errors = F.when(F.col("_malformed"), F.array(F.lit(MALFORMED))).otherwise(
-        F.array_compact(F.array(*[F.col(f"_e{i}") for i in range(len(fields))]))
+        F.array_compact(F.array(*[F.col(f"_e{i}") for i in n]))
     )
     outs = []
     for i, f in enumerate(fields):

@@ -28,14 +28,26 @@ class Tables:
     def path(self, name: str) -> str:
         return table_path(self.root, name)
 
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Give a scan at least one partition per core.
+
+        Payload decoding is CPU-bound.  A large landing has many file splits
+        and is left alone; a small one (few files or row groups) would leave
+        cores idle, so it is redistributed round-robin before decoding.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+        return df
+
     def order_topic(self) -> DataFrame:
-        return read_topic(self.spark, self.path("order_topic"))
+        return self.spread(read_topic(self.spark, self.path("order_topic")))
 
     def customer_topic(self) -> DataFrame:
-        return read_topic(self.spark, self.path("customer_topic"))
+        return self.spread(read_topic(self.spark, self.path("customer_topic")))
 
     def other_topics(self) -> DataFrame:
-        return read_topic(self.spark, self.path("other_topics"))
+        return self.spread(read_topic(self.spark, self.path("other_topics")))
 
     def all_topics(self) -> DataFrame:
         return union_topics(self.order_topic(), self.customer_topic(), self.other_topics())
