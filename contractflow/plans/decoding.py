@@ -111,15 +111,19 @@ def quarantined_customers(t: Tables) -> DataFrame:
 
 def quarantine_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead-letter order records (decode or rule failures), written as their own table."""
-    from contractflow.plans.enrichment import stage_orders
+    from contractflow.plans.enrichment import QUARANTINED_ORDER_SCHEMA, read_or_empty, stage_orders
 
     staged = stage_orders(Tables(spark, tables_dir))
-    return spark.read.parquet(staged.quarantine_path).select(*RECORD, "value", "stage", "reason")
+    return read_or_empty(spark, staged.quarantine_path, QUARANTINED_ORDER_SCHEMA).select(
+        *RECORD, "value", "stage", "reason"
+    )
 
 
 def quarantine_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undecodable customer records, written as their own table; they never update state."""
-    from contractflow.plans.enrichment import stage_customers
+    from contractflow.plans.enrichment import QUARANTINED_CUSTOMER_SCHEMA, read_or_empty, stage_customers
 
     staged = stage_customers(Tables(spark, tables_dir))
-    return spark.read.parquet(staged.quarantine_path).select(*RECORD, "value", "reason")
+    return read_or_empty(spark, staged.quarantine_path, QUARANTINED_CUSTOMER_SCHEMA).select(
+        *RECORD, "value", "reason"
+    )

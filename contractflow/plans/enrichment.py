@@ -30,7 +30,7 @@ from contractflow.operators import enrich as E
 from contractflow.operators.asof import DEFAULT_BUCKET_SECONDS
 from contractflow.plans.catalog import RECORD, Tables, accepted_customers, accepted_orders, materialize
 from contractflow.products import CUSTOMER_COLUMNS, ORDER_COLUMNS
-from contractflow.session import configure_session, scratch_dir
+from contractflow.session import configure_session, path_exists, scratch_dir
 from contractflow.sources.topics import distinct_records, read_topic
 
 PROFILES = ("job", "boundary")
@@ -126,10 +126,7 @@ def stage_customers(
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A written Parquet folder, or an empty frame when the run produced no rows there."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
+    if path_exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], schema)
 
@@ -145,6 +142,19 @@ _ACCEPTED_ORDER_SCHEMA = T.StructType(
         ],
     ]
 )
+QUARANTINED_ORDER_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("stage", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+QUARANTINED_CUSTOMER_SCHEMA = T.StructType(
+    [f for f in QUARANTINED_ORDER_SCHEMA.fields if f.name != "stage"]
+)
+
 _ACCEPTED_CUSTOMER_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
@@ -210,7 +220,7 @@ def run_enrichment(
         )
     if mode != "batch":
         raise ValueError(f"unknown mode {mode!r}; expected 'batch' or 'stream'")
-    t = Tables(spark, output_dir)
+    t = Tables(spark, output_dir.rsplit("/", 1)[0])
     if fail_fast:
         _fail_on_first_bad(t, orders_source, customers_source)
     orders = stage_orders(t, f"{output_dir}/orders", profile, orders_source)

@@ -35,8 +35,21 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """A landed topic table (Parquet, broker layout) as a batch DataFrame."""
-    return spark.read.schema(BROKER_SCHEMA).parquet(path)
+    """A landed topic table (Parquet, broker layout) as a batch DataFrame, spread over the cores."""
+    return spread(spark.read.schema(BROKER_SCHEMA).parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a batch scan at least one partition per core.
+
+    Payload decoding is CPU-bound.  A large landing has many file splits and
+    is left alone; a small one (few files or row groups) would leave cores
+    idle, so it is redistributed round-robin before decoding.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_parquet_stream(spark: SparkSession, path: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -60,9 +73,13 @@ def read_topic_stream(
 ) -> DataFrame:
     """Landed broker records as a file stream, standing in for the broker.
 
-    Each new Parquet file in the folder is a new batch of records.
+    Each new Parquet file in the folder is a new batch of records.  A file
+    gives as many tasks as it has row groups, so each batch is spread
+    round-robin over the cores before decoding (a Kafka source splits by
+    ``minPartitions`` instead).
     """
-    return read_parquet_stream(spark, path, BROKER_SCHEMA, max_files_per_trigger)
+    stream = read_parquet_stream(spark, path, BROKER_SCHEMA, max_files_per_trigger)
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def read_kafka_stream(
