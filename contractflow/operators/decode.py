@@ -33,13 +33,16 @@ WRONG_TYPE = "wrong_type"
 BAD_TIMESTAMP = "bad_timestamp"
 
 
-def barrier(df: DataFrame) -> DataFrame:
+def barrier(df: DataFrame, passthrough: Sequence[str] = ()) -> DataFrame:
     """Re-emit every row through ``inline(array(struct(...)))``.
 
     Filters above a generator on its outputs are not pushed below it, so the
     expressions computed before the barrier are evaluated once.
+    ``passthrough`` columns stay outside the generator, keeping their
+    identity and hence any partitioning on them.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    inner = [c for c in df.columns if c not in passthrough]
+    return df.select(*passthrough, F.inline(F.array(F.struct(*[F.col(c) for c in inner]))))
 
 
 def _fields_frame(records: DataFrame, fields: Sequence[Field], keep: Sequence[str], value_col: str):
@@ -114,7 +117,7 @@ def decode_strict(
         *[F.when(F.col("code").isNull(), F.col(f.name)).alias(f.name) for f in fields],
         "code",
     )
-    return barrier(out)
+    return barrier(out, keep)
 
 
 FieldRule = tuple[Callable[[Column], Column], str]
@@ -186,7 +189,7 @@ def check_contract(
         if f.name in normalize:
             value = normalize[f.name](value)
         outs.append(F.when(ok, value).alias(f.name))
-    return barrier(checked.select(*keep, *outs, errors.alias("errors")))
+    return barrier(checked.select(*keep, *outs, errors.alias("errors")), keep)
 
 
 def _any(preds: list[Column]) -> Column:

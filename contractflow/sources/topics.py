@@ -44,11 +44,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     Payload decoding is CPU-bound.  A large landing has many file splits and
     is left alone; a small one (few files or row groups) would leave cores
-    idle, so it is redistributed round-robin before decoding.
+    idle, so it is redistributed before decoding.  Hashing on the record
+    coordinates puts landing copies together, so the later deduplication
+    reuses this partitioning instead of shuffling again.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, "partition", "offset")
     return df
 
 
