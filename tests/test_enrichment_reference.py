@@ -1,0 +1,52 @@
+"""The bounded enrichment job against a plain-Python sequential scan of the same tables."""
+
+import json
+import os
+
+import pandas as pd
+import pytest
+
+from contractflow.plans import enrichment
+from contractflow.products import CUSTOMER_FIELDS, ORDER_FIELDS
+from conftest import DATA_ROOT
+from test_decode_reference import decode
+
+STATUSES = {"CREATED", "PAID", "SHIPPED", "DELIVERED", "CANCELLED"}
+
+
+def order_passes(obj):
+    amount = float(obj["amount"])
+    return (
+        amount == amount and abs(amount) != float("inf") and amount > 0
+        and len(obj["currency"]) == 3 and obj["status"] != "" and obj["status"] in STATUSES
+    )
+
+
+def sequential_enrichment(folder):
+    events = []
+    for table, side, fields in (("customer_topic", 0, CUSTOMER_FIELDS), ("order_topic", 1, ORDER_FIELDS)):
+        raw = pd.read_parquet(os.path.join(folder, f"{table}.parquet")).drop_duplicates(["partition", "offset"])
+        for r in raw.itertuples():
+            if decode(r.value, fields) is not None:
+                continue
+            obj = json.loads(bytes(r.value).decode())
+            if side == 1 and not order_passes(obj):
+                continue
+            events.append((r.timestamp.value, side, int(r.partition), int(r.offset), obj))
+    stored, out = {}, {}
+    for _, side, p, o, obj in sorted(events, key=lambda e: e[:4]):
+        if side == 0:
+            stored[obj["customerId"]] = obj["tier"]
+        elif obj["customerId"] in stored:
+            out[(p, o)] = (obj["orderId"], stored[obj["customerId"]])
+    return out
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_batch_job_equals_sequential_scan(spark, sf):
+    folder = os.path.join(DATA_ROOT, sf)
+    expected = sequential_enrichment(folder)
+    rows = enrichment.enrich_orders_batch(spark, folder).select("partition", "offset", "order.orderId", "customerTier").collect()
+    got = {(r.partition, r.offset): (r.orderId, r.customerTier) for r in rows}
+    assert len(rows) == len(got)
+    assert got == expected
