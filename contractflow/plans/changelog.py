@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contractflow.functions import rules as R
 from contractflow.operators.merge import merge_keyed
+from contractflow.operators.sequence import sequence_within_key
 from contractflow.plans.catalog import Tables, accepted_customers, accepted_orders
 from contractflow.plans.enrichment import arrival_joined
 from contractflow.operators.contracts import order_struct
@@ -16,30 +17,38 @@ from contractflow.session import scratch_dir
 ARRIVAL = ("timestamp", "partition", "offset")
 
 
-def tier_history(customers: DataFrame) -> DataFrame:
-    """Dated versions per customerId with validity intervals and tier moves."""
-    w = Window.partitionBy("customerId").orderBy(*ARRIVAL)
-    rank_now, rank_before = R.tier_rank(F.col("tier")), R.tier_rank(F.col("_prev_tier"))
+def tier_history(customers: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+    """Dated versions per customerId with validity intervals and tier moves.
+
+    Versions are numbered in (timestamp, partition, offset) order per
+    customer, scanned per (customer, day) so a customer with a huge
+    changelog is spread over many tasks.
+    """
+    seq = sequence_within_key(
+        customers.select("customerId", "partition", "offset", "tier", "email", "timestamp"),
+        key="customerId",
+        time_col="timestamp",
+        tiebreak=("partition", "offset"),
+        carry_col="tier",
+        bucket_seconds=bucket_seconds,
+    )
+    rank_now, rank_before = R.tier_rank(F.col("tier")), R.tier_rank(F.col("prev_tier"))
     change = (
         F.when(rank_now.isNull() | rank_before.isNull(), F.lit(None).cast("string"))
         .when(rank_now > rank_before, F.lit("up"))
         .when(rank_now < rank_before, F.lit("down"))
         .otherwise(F.lit("same"))
     )
-    return (
-        customers.select(
-            "customerId",
-            F.row_number().over(w).alias("version"),
-            "partition",
-            "offset",
-            "tier",
-            "email",
-            F.col("timestamp").alias("valid_from"),
-            F.lead("timestamp").over(w).alias("valid_to"),
-            F.lag("tier").over(w).alias("_prev_tier"),
-        )
-        .withColumn("tier_change", change)
-        .drop("_prev_tier")
+    return seq.select(
+        "customerId",
+        F.col("seq").alias("version"),
+        "partition",
+        "offset",
+        "tier",
+        "email",
+        F.col("timestamp").alias("valid_from"),
+        F.col("next_time").alias("valid_to"),
+        change.alias("tier_change"),
     )
 
 
