@@ -76,26 +76,41 @@ _STATE_SCHEMA = T.StructType(
 def _arrival_step(key, batches: Iterator[pd.DataFrame], state):
     """One customer's rows of one micro-batch: emit matched orders, keep the last version.
 
-    Runs on Python workers and refers only to pandas/numpy.
+    Runs on Python workers and refers only to pandas/numpy.  Rows are put in
+    arrival order with one ``lexsort``; landing copies (same side, partition
+    and offset) sort next to each other and are dropped; the last customer
+    row at or before each order is found with a running maximum.
     """
     import numpy as np
 
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.drop_duplicates(["side", "partition", "offset"])
-    pdf = pdf.sort_values(["timestamp", "side", "partition", "offset"], kind="mergesort").reset_index(drop=True)
-    is_customer = (pdf["side"] == 0).to_numpy()
-    positions = np.where(is_customer, np.arange(len(pdf)), -1)
-    last_customer = np.maximum.accumulate(positions) if len(pdf) else positions
-    tiers = pdf["tier"].to_numpy(dtype=object)
+    chunks = list(batches)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    side = pdf["side"].to_numpy()
+    part = pdf["partition"].to_numpy()
+    offs = pdf["offset"].to_numpy()
+    ts = pdf["timestamp"].to_numpy(dtype="datetime64[us]").astype("int64")
+    order = np.lexsort((offs, part, side, ts))
+    side, part, offs, ts = side[order], part[order], offs[order], ts[order]
+    fresh = np.ones(len(order), dtype=bool)
+    fresh[1:] = (side[1:] != side[:-1]) | (part[1:] != part[:-1]) | (offs[1:] != offs[:-1])
+    order, side = order[fresh], side[fresh]
+    is_customer = side == 0
+    positions = np.where(is_customer, np.arange(len(order)), -1)
+    last_customer = np.maximum.accumulate(positions) if len(order) else positions
+    tiers = pdf["tier"].to_numpy(dtype=object)[order]
     stored = state.get[0] if state.exists else None
-    matched = np.where(last_customer >= 0, tiers[np.clip(last_customer, 0, None)], stored)
-    emit = (~is_customer) & pd.notna(matched)
+    matched = np.where(last_customer >= 0, tiers[np.maximum(last_customer, 0)], stored)
+    emit = ~is_customer & pd.notna(matched)
     if is_customer.any():
-        last = pdf[is_customer].iloc[-1]
-        state.update((last["tier"], last["timestamp"].to_pydatetime(), int(last["partition"]), int(last["offset"])))
-    out = pdf[emit].copy()
-    out["customerTier"] = matched[emit]
-    out["customerId"] = key[0]
+        last = order[np.flatnonzero(is_customer)[-1]]
+        state.update((
+            pdf["tier"].iat[last],
+            pd.Timestamp(pdf["timestamp"].iat[last]).to_pydatetime(),
+            int(pdf["partition"].iat[last]),
+            int(pdf["offset"].iat[last]),
+        ))
+    out = pdf.iloc[order[emit]]
+    out = out.assign(customerTier=matched[emit], customerId=key[0])
     yield out[[f.name for f in _OUT_SCHEMA.fields]]
 
 
