@@ -22,6 +22,7 @@ from contractflow.plans.catalog import (
     decoded_orders,
 )
 from contractflow.products import CUSTOMER_COLUMNS, ORDER_COLUMNS
+from contractflow.session import scratch_dir
 from contractflow.sources.topics import distinct_records
 
 
@@ -113,7 +114,7 @@ def quarantine_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead-letter order records (decode or rule failures), written as their own table."""
     from contractflow.plans.enrichment import QUARANTINED_ORDER_SCHEMA, read_or_empty, stage_orders
 
-    staged = stage_orders(Tables(spark, tables_dir))
+    staged = stage_orders(Tables(spark, tables_dir).order_topic(), scratch_dir(spark, "quarantine-orders"))
     return read_or_empty(spark, staged.quarantine_path, QUARANTINED_ORDER_SCHEMA).select(
         *RECORD, "value", "stage", "reason"
     )
@@ -123,7 +124,7 @@ def quarantine_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undecodable customer records, written as their own table; they never update state."""
     from contractflow.plans.enrichment import QUARANTINED_CUSTOMER_SCHEMA, read_or_empty, stage_customers
 
-    staged = stage_customers(Tables(spark, tables_dir))
+    staged = stage_customers(Tables(spark, tables_dir).customer_topic(), scratch_dir(spark, "quarantine-customers"))
     return read_or_empty(spark, staged.quarantine_path, QUARANTINED_CUSTOMER_SCHEMA).select(
         *RECORD, "value", "reason"
     )

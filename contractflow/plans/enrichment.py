@@ -108,20 +108,14 @@ def _write_classified(df: DataFrame, path: str) -> Staged:
     return Staged(path)
 
 
-def stage_orders(t: Tables, out_dir: str | None = None, profile: str = "job", source: str | None = None) -> Staged:
+def stage_orders(records: DataFrame, out_dir: str, profile: str = "job") -> Staged:
     """Decode and check every order record once; write accepted and quarantined rows."""
-    records = read_topic(t.spark, source) if source else t.order_topic()
-    out = out_dir or scratch_dir(t.spark, "orders")
-    return _write_classified(_classified_orders(records, profile), out)
+    return _write_classified(_classified_orders(records, profile), out_dir)
 
 
-def stage_customers(
-    t: Tables, out_dir: str | None = None, profile: str = "job", source: str | None = None
-) -> Staged:
+def stage_customers(records: DataFrame, out_dir: str, profile: str = "job") -> Staged:
     """Decode (and under ``boundary`` check) every customer record once; write both outcomes."""
-    records = read_topic(t.spark, source) if source else t.customer_topic()
-    out = out_dir or scratch_dir(t.spark, "customers")
-    return _write_classified(_classified_customers(records, profile), out)
+    return _write_classified(_classified_customers(records, profile), out_dir)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -165,16 +159,13 @@ _ACCEPTED_CUSTOMER_SCHEMA = T.StructType(
 )
 
 
-def _fail_on_first_bad(t: Tables, orders_source: str | None, customers_source: str | None) -> None:
+def _fail_on_first_bad(orders: DataFrame, customers: DataFrame) -> None:
     """Raise at the first bad customer or order record; scans stop early."""
-    spark = t.spark
-    customers = read_topic(spark, customers_source) if customers_source else t.customer_topic()
     bad_c = C.decode_customers(customers).filter(F.col("code").isNotNull()).select(*RECORD, "code").first()
     if bad_c is not None:
         raise InvalidRecord(
             f"Invalid customer payload: {bad_c['code']} (partition {bad_c['partition']}, offset {bad_c['offset']})"
         )
-    orders = read_topic(spark, orders_source) if orders_source else t.order_topic()
     bad_o = (
         C.with_order_rule(C.decode_orders(orders))
         .filter(F.col("code").isNotNull() | F.col("rule").isNotNull())
@@ -220,11 +211,12 @@ def run_enrichment(
         )
     if mode != "batch":
         raise ValueError(f"unknown mode {mode!r}; expected 'batch' or 'stream'")
-    t = Tables(spark, output_dir.rsplit("/", 1)[0])
+    order_records = read_topic(spark, orders_source)
+    customer_records = read_topic(spark, customers_source)
     if fail_fast:
-        _fail_on_first_bad(t, orders_source, customers_source)
-    orders = stage_orders(t, f"{output_dir}/orders", profile, orders_source)
-    customers = stage_customers(t, f"{output_dir}/customers", profile, customers_source)
+        _fail_on_first_bad(order_records, customer_records)
+    orders = stage_orders(order_records, f"{output_dir}/orders", profile)
+    customers = stage_customers(customer_records, f"{output_dir}/customers", profile)
     good_orders = read_or_empty(spark, orders.accepted_path, _ACCEPTED_ORDER_SCHEMA)
     good_customers = read_or_empty(spark, customers.accepted_path, _ACCEPTED_CUSTOMER_SCHEMA)
     joined = E.arrival_join(good_orders, good_customers, bucket_seconds=bucket_seconds)
