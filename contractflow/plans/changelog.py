@@ -227,3 +227,35 @@ def merge_enriched_orders(spark: SparkSession, tables_dir: str, clock=None) -> D
         "_last.enrichedAt",
         F.col("enriched_rows").cast("bigint").alias("enriched_rows"),
     )
+
+
+# Order lifecycle, in order; CANCELLED ends it.
+LIFECYCLE = ("CREATED", "PAID", "SHIPPED", "DELIVERED")
+
+
+def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of consecutive status pairs per order record stream, flagging regressions.
+
+    Each good order record is paired with the previous record of the same
+    orderId in arrival order.  A regression moves back in CREATED, PAID,
+    SHIPPED, DELIVERED, or leaves CANCELLED.
+    """
+    good = accepted_orders(Tables(spark, tables_dir)).select("orderId", "status", *ARRIVAL)
+    seq = sequence_within_key(
+        good, key="orderId", time_col="timestamp", tiebreak=("partition", "offset"), carry_col="status"
+    ).filter(F.col("prev_status").isNotNull())
+    rank = {s: i for i, s in enumerate(LIFECYCLE)}
+
+    def position(c):
+        expr = F.when(F.lit(False), F.lit(None).cast("int"))
+        for name, i in rank.items():
+            expr = expr.when(c == name, F.lit(i))
+        return expr
+
+    back = position(F.col("to_status")) < position(F.col("from_status"))
+    leaves_cancelled = (F.col("from_status") == "CANCELLED") & (F.col("to_status") != "CANCELLED")
+    return (
+        seq.groupBy(F.col("prev_status").alias("from_status"), F.col("status").alias("to_status"))
+        .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("orderId").alias("orders"))
+        .withColumn("regression", F.coalesce(back, F.lit(False)) | leaves_cancelled)
+    )

@@ -384,3 +384,30 @@ SELECT grid.group_id, grid."partition", grid.records, coalesce(hd.handled, 0) AS
 FROM grid LEFT JOIN hd USING (group_id, "partition") LEFT JOIN runs USING (group_id, "partition")
 LEFT JOIN rec lr ON lr."partition" = grid."partition" AND lr."offset" = hd.last_offset
 """
+
+
+def rejection_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job-profile rejections per product, UTC day of record time and code, with the day's share.
+
+    A producer release that starts breaking the contract shows as a jump in
+    one code's daily share.
+    """
+    t = Tables(spark, tables_dir)
+    keep = (*RECORD, "timestamp")
+    orders = C.with_order_rule(C.decode_orders(t.order_topic(), keep)).select(
+        *keep, F.coalesce("code", "rule").alias("code")
+    )
+    customers = C.with_customer_rule(C.decode_customers(t.customer_topic(), keep)).select(
+        *keep, F.coalesce("code", "rule").alias("code")
+    )
+    v = distinct_records(orders, RECORD).withColumn("product", F.lit("orders")).unionByName(
+        distinct_records(customers, RECORD).withColumn("product", F.lit("customers"))
+    )
+    daily = v.withColumn("day", F.to_date("timestamp"))
+    totals = daily.groupBy("product", "day").agg(F.count(F.lit(1)).alias("_n"))
+    counts = daily.filter(F.col("code").isNotNull()).groupBy("product", "day", "code").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    return counts.join(totals, ["product", "day"]).select(
+        "product", "day", "code", "records", (F.col("records") / F.col("_n")).alias("share")
+    )

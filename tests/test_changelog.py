@@ -90,3 +90,22 @@ def test_order_status_merge_is_split_invariant_and_idempotent(spark, tmp_path):
         return sorted(tuple(r) for r in changelog.read_order_status(spark, t).collect())
 
     assert rows(whole) == rows(step2) == rows(again)
+
+
+def test_status_transitions_match_pairwise_replay(spark):
+    from contractflow.plans.catalog import Tables, accepted_orders
+
+    folder = tables("0.01")
+    rows = accepted_orders(Tables(spark, folder)).select("orderId", "status", "timestamp", "partition", "offset").collect()
+    by_order = {}
+    for r in rows:
+        by_order.setdefault(r.orderId, []).append(r)
+    expected = {}
+    for recs in by_order.values():
+        recs.sort(key=lambda r: (r.timestamp, r.partition, r.offset))
+        for a, b in zip(recs, recs[1:]):
+            key = (a.status, b.status)
+            n, ids = expected.get(key, (0, set()))
+            expected[key] = (n + 1, ids | {a.orderId})
+    got = {(r.from_status, r.to_status): (r.records, r.orders) for r in changelog.order_status_transitions(spark, folder).collect()}
+    assert got == {k: (n, len(ids)) for k, (n, ids) in expected.items()}

@@ -33,3 +33,10 @@ def test_rejection_shares_sum_within_each_profile(spark):
     rows = governance.rejection_summary(spark, folder).filter(F.col("profile") == "job").collect()
     for product in {r.product for r in rows}:
         assert sum(r.share for r in rows if r.product == product) < 1
+
+
+def test_rejection_trend_adds_up_to_the_summary(spark):
+    folder = os.path.join(DATA_ROOT, "sf0.01")
+    trend = governance.rejection_trend_daily(spark, folder).groupBy("product", "code").agg(F.sum("records").alias("n"))
+    summary = governance.rejection_summary(spark, folder).filter(F.col("profile") == "job")
+    assert {(r.product, r.code): r.n for r in trend.collect()} == {(r.product, r.code): r.records for r in summary.collect()}
