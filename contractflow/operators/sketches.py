@@ -59,7 +59,9 @@ def misra_gries(df: DataFrame, group_col: str, item_col: str, k: int) -> DataFra
         for g, counts in acc.items():
             yield pd.DataFrame({group_col: g, item_col: list(counts.index), "est": counts.values.astype("int64")})
 
-    partial = df.select(group_col, item_col).mapInPandas(local, schema)
+    # Nulls are dropped in the JVM so integer items reach pandas as exact int64.
+    items = df.select(group_col, item_col).filter(F.col(item_col).isNotNull())
+    partial = items.mapInPandas(local, schema)
     merged = partial.groupBy(group_col, item_col).agg(F.sum("est").alias("est"))
     # Global cut: subtract each group's (k+1)-th largest merged counter.
     ranked = merged.withColumn(

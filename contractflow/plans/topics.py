@@ -51,19 +51,23 @@ def heavy_hitter_keys_approx(
 ) -> DataFrame:
     """Keys holding at least ``share`` of their topic's records, from Misra-Gries summaries.
 
-    With ``counters`` k the estimate is below the true count by at most
-    N/(k+1); keys are reported when the estimate reaches ``share*N - N/(k+1)``
-    so none above ``share`` is missed.
+    The sketch counts 64-bit key hashes, so task-side work is numeric and
+    vectorised; the few surviving hashes are mapped back to their key bytes
+    by a join with the (small) candidate set.  With ``counters`` k the
+    estimate is below the true count by at most N/(k+1); keys are reported
+    when the estimate reaches ``share*N - N/(k+1)`` so none above ``share``
+    is missed.
     """
-    recs = _record_keys(Tables(spark, tables_dir))
+    recs = _record_keys(Tables(spark, tables_dir)).withColumn(
+        "_h", F.when(F.col("key").isNotNull(), F.xxhash64("key"))
+    )
     totals = recs.groupBy("topic").agg(F.count(F.lit(1)).alias("_n"))
-    est = misra_gries(recs, "topic", "key", counters)
+    est = misra_gries(recs, "topic", "_h", counters)
     slack = F.col("_n") / F.lit(counters + 1)
-    return (
-        est.join(totals, "topic")
-        .filter(F.col("est") >= F.lit(share) * F.col("_n") - slack)
-        .select("topic", "key", F.col("est").alias("est_records"))
-    )
+    hitters = est.join(totals, "topic").filter(F.col("est") >= F.lit(share) * F.col("_n") - slack)
+    keys = recs.filter(F.col("_h").isNotNull()).join(hitters.select("topic", "_h"), ["topic", "_h"], "left_semi")
+    keys = keys.select("topic", "_h", "key").dropDuplicates(["topic", "_h", "key"])
+    return hitters.join(keys, ["topic", "_h"]).select("topic", "key", F.col("est").alias("est_records"))
 
 
 def payload_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:

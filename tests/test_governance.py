@@ -40,3 +40,23 @@ def test_rejection_trend_adds_up_to_the_summary(spark):
     trend = governance.rejection_trend_daily(spark, folder).groupBy("product", "code").agg(F.sum("records").alias("n"))
     summary = governance.rejection_summary(spark, folder).filter(F.col("profile") == "job")
     assert {(r.product, r.code): r.n for r in trend.collect()} == {(r.product, r.code): r.records for r in summary.collect()}
+
+
+def test_heavy_hitters_meet_their_error_bounds(spark):
+    from contractflow.plans import topics
+
+    folder = os.path.join(DATA_ROOT, "sf0.01")
+    recs = spark.read.parquet(f"{folder}/order_topic.parquet").select("topic", "partition", "offset", "key")
+    recs = recs.unionByName(spark.read.parquet(f"{folder}/customer_topic.parquet").select("topic", "partition", "offset", "key"))
+    recs = recs.unionByName(spark.read.parquet(f"{folder}/other_topics.parquet").select("topic", "partition", "offset", "key"))
+    recs = recs.dropDuplicates(["topic", "partition", "offset"])
+    n = {r.topic: r["count"] for r in recs.groupBy("topic").count().collect()}
+    true = {(r.topic, bytes(r.key)): r["count"] for r in recs.filter("key is not null").groupBy("topic", "key").count().collect()}
+    got = {(r.topic, bytes(r.key)): r.est_records for r in topics.heavy_hitter_keys_approx(spark, folder).collect()}
+    for (topic, key), count in true.items():
+        if count >= 0.01 * n[topic]:
+            assert (topic, key) in got
+        if count < 0.009 * n[topic]:
+            assert (topic, key) not in got
+    for (topic, key), est in got.items():
+        assert abs(est - true[(topic, key)]) <= 0.001 * n[topic]
