@@ -216,11 +216,16 @@ def start_enrichment(
     max_files_per_trigger: int | None = None,
     orders: DataFrame | None = None,
     customers: DataFrame | None = None,
+    kafka_bootstrap: str | None = None,
+    output_topic: str = "orders.enriched",
 ) -> EnrichmentStream:
     """Start the enrichment and quarantine queries; returns their handles.
 
     Sources are folders (or files) of landed broker records; pass ``orders``
-    and ``customers`` streaming frames instead to read Kafka.  State, source
+    and ``customers`` streaming frames instead to read Kafka.  With
+    ``kafka_bootstrap`` the enriched lines are published to ``output_topic``
+    keyed by orderId (at-least-once, as Kafka sinks are) instead of the
+    exactly-once file sink.  State, source
     positions and sink commits live under ``checkpoint_dir`` (default
     ``<output_dir>/_checkpoints``) and are written every ``interval``.
     """
@@ -234,13 +239,25 @@ def start_enrichment(
 
     o, c = sources()
     enriched = enriched_stream(tagged_rows(o, c, profile))
-    lines = enriched.select(enriched_json(F.col("order"), F.col("customerTier"), F.col("enrichedAt")).alias("value"))
+    value = enriched_json(F.col("order"), F.col("customerTier"), F.col("enrichedAt"))
     enriched_path = f"{output_dir}/enriched"
-    q1 = _trigger(
-        lines.writeStream.format("text").option("path", enriched_path).option("checkpointLocation", f"{ckpt}/enriched"),
-        available_now,
-        interval,
-    ).start()
+    if kafka_bootstrap:
+        records = enriched.select(
+            F.lit(output_topic).alias("topic"), F.col("order.orderId").alias("key"), value.alias("value")
+        )
+        sink = (
+            records.writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", kafka_bootstrap)
+            .option("checkpointLocation", f"{ckpt}/enriched")
+        )
+    else:
+        sink = (
+            enriched.select(value.alias("value"))
+            .writeStream.format("text")
+            .option("path", enriched_path)
+            .option("checkpointLocation", f"{ckpt}/enriched")
+        )
+    q1 = _trigger(sink, available_now, interval).start()
     o2, c2 = sources()
     quarantine_path = f"{output_dir}/quarantine"
     q2 = _trigger(
