@@ -19,7 +19,7 @@ A bad record never stops the run; it lands in the quarantine partition.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -201,6 +201,9 @@ def run_enrichment(
     nothing, at the first bad record.
     """
     configure_session(spark)
+    if clock is None:
+        # enrichedAt defaults to the start of this run, the same on every row.
+        clock = datetime.now(timezone.utc)
     if profile not in PROFILES:
         raise ValueError(f"unknown profile {profile!r}; expected one of {PROFILES}")
     if mode == "stream":
