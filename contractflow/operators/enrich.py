@@ -44,6 +44,7 @@ def arrival_join(
     *,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     version_cols=VERSION_COLUMNS,
+    stage=None,
 ) -> DataFrame:
     """Each distinct order record with ``version`` (stored when it arrived) and ``first_version``.
 
@@ -59,6 +60,7 @@ def arrival_join(
         fact_cols=ORDER_FACT_COLUMNS,
         version_cols=version_cols,
         bucket_seconds=bucket_seconds,
+        stage=stage,
     )
 
 
@@ -159,7 +161,7 @@ def snapshot_join(orders: DataFrame, latest: DataFrame, clock=None) -> DataFrame
 
 
 def event_time_join(
-    orders: DataFrame, customers: DataFrame, *, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+    orders: DataFrame, customers: DataFrame, *, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, stage=None
 ) -> DataFrame:
     """Each order with the version whose record timestamp is latest at or before its createdAt."""
     joined = as_of_latest(
@@ -171,6 +173,7 @@ def event_time_join(
         fact_cols=("partition", "offset", "orderId", "customerId", "createdAt"),
         version_cols=("tier",),
         bucket_seconds=bucket_seconds,
+        stage=stage,
     )
     return joined.filter(F.col("version").isNotNull()).select(
         "partition",

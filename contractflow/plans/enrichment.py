@@ -265,14 +265,14 @@ def enrich_orders_fail_fast(spark: SparkSession, tables_dir: str, clock=None) ->
     return _run_over_tables(spark, tables_dir, "enrich-fail-fast", fail_fast=True, clock=clock)
 
 
-# Queries over the job's rows, built as one plan each.  The accepted inputs
-# are materialised once because the as-of join reads them twice.
+# Queries over the job's rows, built as one plan each.  The tagged rows are
+# materialised once because the as-of join reads them twice.
 
 
 def arrival_joined(t: Tables, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    orders = materialize(accepted_orders(t))
-    customers = materialize(accepted_customers(t))
-    return E.arrival_join(orders, customers, bucket_seconds=bucket_seconds)
+    return E.arrival_join(
+        accepted_orders(t), accepted_customers(t), bucket_seconds=bucket_seconds, stage=materialize
+    )
 
 
 def enriched(t: Tables, clock=None) -> DataFrame:
@@ -309,7 +309,7 @@ def enrich_snapshot(spark: SparkSession, tables_dir: str, clock=None) -> DataFra
 def enrich_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each good order with the tier its customer had at the order's createdAt."""
     t = Tables(spark, tables_dir)
-    return E.event_time_join(materialize(accepted_orders(t)), materialize(accepted_customers(t)))
+    return E.event_time_join(accepted_orders(t), accepted_customers(t), stage=materialize)
 
 
 def as_of_vs_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
