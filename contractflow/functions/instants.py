@@ -48,11 +48,6 @@ def canonical_instant(ts: Column) -> Column:
     return F.when(ts.isNotNull(), F.concat(trimmed, F.lit("Z")))
 
 
-def epoch_millis(ts: Column) -> Column:
-    """Milliseconds since the epoch as a double (keeps microseconds)."""
-    return F.unix_micros(ts) / F.lit(1000.0)
-
-
 def millis_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in milliseconds, fractional."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1000.0)

@@ -75,7 +75,7 @@ def normalize_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def canonical_instants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order ``createdAt`` text read strictly and written back in canonical UTC form."""
     t = Tables(spark, tables_dir)
-    rec = t.order_topic().select(*RECORD, J.parse_object(F.col("value")).alias("_rec"))
+    rec = J.with_parsed_object(t.order_topic(), "value", "_rec", RECORD)
     field = rec.select(*RECORD, J.get_field(F.col("_rec"), "createdAt").alias("_f"))
     raw = barrier(
         field.select(*RECORD, F.when(J.json_kind(F.col("_f")) == J.STRING, J.as_string(F.col("_f"))).alias("raw"))
@@ -87,29 +87,6 @@ def canonical_instants(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def quarantined_orders(t: Tables) -> DataFrame:
-    """Distinct order records failing decoding or the job's rules, with payload and reason.
-
-    Copies of a record are identical, so bad rows are filtered before the
-    deduplicating shuffle and only they carry their payload bytes through it.
-    """
-    decoded = C.with_order_rule(C.decode_orders(t.order_topic(), keep=(*RECORD, "value")))
-    bad = decoded.filter(F.col("code").isNotNull() | F.col("rule").isNotNull()).select(
-        *RECORD,
-        "value",
-        F.when(F.col("code").isNotNull(), F.lit("decode")).otherwise(F.lit("rule")).alias("stage"),
-        F.coalesce("code", "rule").alias("reason"),
-    )
-    return distinct_records(bad, RECORD)
-
-
-def quarantined_customers(t: Tables) -> DataFrame:
-    """Distinct customer records that fail decoding, with payload and reason."""
-    decoded = C.decode_customers(t.customer_topic(), keep=(*RECORD, "value"))
-    bad = decoded.filter(F.col("code").isNotNull()).select(*RECORD, "value", F.col("code").alias("reason"))
-    return distinct_records(bad, RECORD)
-
-
 def quarantine_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead-letter order records (decode or rule failures), written as their own table."""
     from contractflow.plans.enrichment import QUARANTINED_ORDER_SCHEMA, read_or_empty, stage_orders

@@ -49,7 +49,7 @@ def _declared_records(t: Tables) -> DataFrame:
     tagged = raw.join(
         t.registry().select(F.col("topic_in").alias("topic"), "product", "fields"), "topic", "inner"
     )
-    parsed = tagged.select(*RECORD_ID, "product", "fields", J.parse_object(F.col("value")).alias("_rec"))
+    parsed = J.with_parsed_object(tagged, "value", "_rec", (*RECORD_ID, "product", "fields"))
     mapped = barrier(
         parsed.select(
             *RECORD_ID, "product", "fields", J.object_keys_and_values(F.col("_rec")).alias("_m")

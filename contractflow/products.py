@@ -58,13 +58,5 @@ ORDER_STRUCT = T.StructType(
     ]
 )
 
-ENRICHED_SCHEMA = T.StructType(
-    [
-        T.StructField("order", ORDER_STRUCT),
-        T.StructField("customerTier", T.StringType()),
-        T.StructField("enrichedAt", T.TimestampType()),
-    ]
-)
-
 ORDER_COLUMNS = tuple(f.name for f in ORDER_FIELDS)
 CUSTOMER_COLUMNS = tuple(f.name for f in CUSTOMER_FIELDS)

@@ -44,17 +44,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHECKPOINT_INTERVAL = "5 seconds"
 
-_ROW_SCHEMA = T.StructType(
-    [
-        T.StructField("customerId", T.StringType()),
-        T.StructField("side", T.IntegerType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        *[f for f in ORDER_STRUCT.fields if f.name != "customerId"],
-        T.StructField("tier", T.StringType()),
-    ]
-)
 _OUT_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
