@@ -197,8 +197,8 @@ def run_enrichment(
     ``mode="stream"`` starts the streaming job and returns its handle (see
     ``contractflow.streaming.enrichment.start_enrichment``).  ``profile``
     picks the job's own rules or the boundary contracts (customer rules on).
-    ``fail_fast`` reproduces the original bounded run: stop, writing
-    nothing, at the first bad record.
+    ``fail_fast`` is the strict bounded run: it stops at the first bad
+    record and writes nothing.
     """
     configure_session(spark)
     if clock is None:
@@ -261,7 +261,7 @@ def enrich_orders_boundary(spark: SparkSession, tables_dir: str, clock=None) ->
 
 
 def enrich_orders_fail_fast(spark: SparkSession, tables_dir: str, clock=None) -> DataFrame:
-    """The original bounded run: raises at the first bad record, writing nothing."""
+    """The strict bounded run: raises at the first bad record, writing nothing."""
     return _run_over_tables(spark, tables_dir, "enrich-fail-fast", fail_fast=True, clock=clock)
 
 

@@ -11,7 +11,7 @@ import pytest
 
 from contractflow.plans import decoding
 from conftest import DATA_ROOT
-from test_decode_reference import _no_duplicates, _reject_constant
+from test_decode_plain import _no_duplicates, _reject_constant
 
 SHAPE = re.compile(r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})?$")
 NUMERIC = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")

@@ -78,7 +78,7 @@ def _folders():
     ("order_topic", ORDER_FIELDS, decoding.decode_orders),
     ("customer_topic", CUSTOMER_FIELDS, decoding.decode_customers),
 ], ids=["orders", "customers"])
-def test_codes_match_reference_decoder(spark, folder, table, fields, job):
+def test_codes_match_plain_decoder(spark, folder, table, fields, job):
     raw = pd.read_parquet(os.path.join(folder, f"{table}.parquet")).drop_duplicates(["partition", "offset"])
     expected = {(int(r.partition), int(r.offset)): decode(r.value, fields) for r in raw.itertuples()}
     got = {(r.partition, r.offset): r.code for r in job(spark, folder).select("partition", "offset", "code").collect()}

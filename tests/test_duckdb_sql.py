@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,keys", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf, name, job, sql, keys):
+def test_matches_duckdb_sql(spark, sf, name, job, sql, keys):
     folder = tables(sf) if sf != "odd" else tables("0.01").replace("sf0.01", "odd")
     actual = job(spark, folder).toPandas()
     expected = duck(folder).execute(sql).df()

@@ -9,7 +9,7 @@ import pytest
 from contractflow.plans import enrichment
 from contractflow.products import CUSTOMER_FIELDS, ORDER_FIELDS
 from conftest import DATA_ROOT
-from test_decode_reference import decode
+from test_decode_plain import decode
 
 STATUSES = {"CREATED", "PAID", "SHIPPED", "DELIVERED", "CANCELLED"}
 
@@ -104,7 +104,7 @@ def test_snapshot_and_event_time(spark, odd_events):
             final[obj["customerId"]] = obj["tier"]
             versions.setdefault(obj["customerId"], []).append((ts, p, o, obj["tier"]))
     snapshot, event_time = {}, {}
-    from test_decode_reference import instant
+    from test_decode_plain import instant
 
     for ts, side, p, o, obj in odd_events:
         if side == 1 and obj["customerId"] in final:

@@ -1,4 +1,4 @@
-"""Report queries against plain-Python versions built from the reference decoder."""
+"""Report queries against plain-Python versions built from the plain-Python decoder."""
 
 import datetime as dt
 import json
@@ -11,8 +11,8 @@ import pytest
 from contractflow.plans import changelog, decoding, reports, topics
 from contractflow.products import ORDER_FIELDS
 from conftest import DATA_ROOT
-from test_decode_reference import decode, instant
-from test_enrichment_reference import order_passes, sequential_enrichment
+from test_decode_plain import decode, instant
+from test_enrichment_replay import order_passes, sequential_enrichment
 
 FOLDER = os.path.join(DATA_ROOT, "sf0.01")
 
