@@ -307,7 +307,7 @@ def profile_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return v.filter(job_ok != bnd_ok).select("product", *RECORD, "job_code", "boundary_errors")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# DuckDB SQL (tables registered as views under their names) stating what each job returns.
 
 ROUTED_RECORDS_SQL = """
 WITH u AS (SELECT topic, "partition", "offset" FROM order_topic UNION

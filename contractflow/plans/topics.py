@@ -184,7 +184,7 @@ def late_order_records(spark: SparkSession, tables_dir: str, threshold_ms: float
     return recs.withColumn("lateness_ms", late).filter(F.col("lateness_ms") > threshold)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) that
+# DuckDB SQL (tables registered as views under their names) that
 # states what each report returns; tests compare the Spark jobs with it.
 
 _ALL_TOPICS_SQL = """

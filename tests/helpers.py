@@ -1,4 +1,4 @@
-"""Building broker records in tests and comparing frames with reference SQL."""
+"""Building broker records in tests and comparing frames with DuckDB SQL."""
 
 from __future__ import annotations
 
