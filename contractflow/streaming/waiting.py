@@ -1,0 +1,143 @@
+"""Streaming enrichment where an order waits for its customer instead of being dropped.
+
+Keyed state per ``customerId`` holds whether a version has been seen, the
+stored tier, and the orders still waiting.  When the customer's first
+version arrives, waiting orders are emitted with that version's tier and
+``waited = true``; later orders take the stored tier as in the arrival-order
+job.  Orders of a customer that never appears stay in state.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from contractflow.operators import contracts as C
+from contractflow.plans.catalog import Tables
+from contractflow.products import ORDER_STRUCT
+from contractflow.session import configure_session, scratch_dir
+from contractflow.sources.topics import read_topic_stream
+from contractflow.streaming.enrichment import tagged_rows
+
+# Python workers need not have this package installed: ship the step by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_WAITING_FIELDS = [
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    *[f for f in ORDER_STRUCT.fields if f.name != "customerId"],
+]
+_OUT_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        *ORDER_STRUCT.fields,
+        T.StructField("customerTier", T.StringType()),
+        T.StructField("waited", T.BooleanType()),
+    ]
+)
+_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("known", T.BooleanType()),
+        T.StructField("tier", T.StringType()),
+        T.StructField("waiting", T.ArrayType(T.StructType(_WAITING_FIELDS))),
+    ]
+)
+_WAITING_NAMES = [f.name for f in _WAITING_FIELDS]
+
+
+def _waiting_step(key, batches: Iterator[pd.DataFrame], state):
+    """One customer's rows of one micro-batch, in arrival order (pandas/numpy only)."""
+    import numpy as np
+
+    chunks = list(batches)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    ts = pdf["timestamp"].to_numpy(dtype="datetime64[us]").astype("int64")
+    order = np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy(), pdf["side"].to_numpy(), ts))
+    pdf = pdf.iloc[order].drop_duplicates(["side", "partition", "offset"]).reset_index(drop=True)
+    known, tier, waiting = (state.get[0], state.get[1], list(state.get[2] or [])) if state.exists else (False, None, [])
+    is_customer = (pdf["side"] == 0).to_numpy()
+    out = []
+    cols = [f.name for f in _OUT_SCHEMA.fields]
+    customers_at = np.flatnonzero(is_customer)
+    start = 0
+    if not known:
+        if len(customers_at) == 0:
+            waiting += [tuple(r) for r in pdf.loc[~is_customer, _WAITING_NAMES].itertuples(index=False)]
+            state.update((False, None, waiting))
+            yield pd.DataFrame(columns=cols)
+            return
+        first = customers_at[0]
+        first_tier = pdf["tier"].iat[first]
+        held = pd.DataFrame(waiting, columns=_WAITING_NAMES) if waiting else pd.DataFrame(columns=_WAITING_NAMES)
+        early = pdf.iloc[:first]
+        early = early[early["side"] == 1][_WAITING_NAMES]
+        late = pd.concat([held, early], ignore_index=True)
+        if len(late):
+            out.append(late.assign(customerId=key[0], customerTier=first_tier, waited=True))
+        known, tier, waiting, start = True, first_tier, [], first
+    rest = pdf.iloc[start:]
+    rc = (rest["side"] == 0).to_numpy()
+    positions = np.where(rc, np.arange(len(rest)), -1)
+    last = np.maximum.accumulate(positions) if len(rest) else positions
+    tiers = rest["tier"].to_numpy(dtype=object)
+    matched = np.where(last >= 0, tiers[np.maximum(last, 0)], tier)
+    emit = ~rc
+    if emit.any():
+        out.append(rest[emit][_WAITING_NAMES].assign(customerId=key[0], customerTier=matched[emit], waited=False))
+    if rc.any():
+        tier = tiers[np.flatnonzero(rc)[-1]]
+    state.update((True, tier, []))
+    yield pd.concat(out, ignore_index=True)[cols] if out else pd.DataFrame(columns=cols)
+
+
+def waiting_stream(rows: DataFrame) -> DataFrame:
+    """Wait-for-customer enrichment over a side-tagged stream."""
+    matched = rows.groupBy("customerId").applyInPandasWithState(
+        _waiting_step, _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    return matched.select("partition", "offset", C.order_struct().alias("order"), "customerTier", "waited")
+
+
+def start_waiting_enrichment(
+    spark: SparkSession,
+    orders_source: str,
+    customers_source: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    *,
+    available_now: bool = False,
+    interval: str = "5 seconds",
+    max_files_per_trigger: int | None = None,
+):
+    """Start the wait-for-customer enrichment; rows go to a Parquet file sink."""
+    configure_session(spark)
+    o = read_topic_stream(spark, orders_source, max_files_per_trigger)
+    c = read_topic_stream(spark, customers_source, max_files_per_trigger)
+    writer = (
+        waiting_stream(tagged_rows(o, c))
+        .writeStream.format("parquet")
+        .option("path", output_dir)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+def enrich_when_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders enriched once their customer is known, holding early orders in state; drained."""
+    t = Tables(spark, tables_dir)
+    out = scratch_dir(spark, "enrich-when-known")
+    q = start_waiting_enrichment(
+        spark, t.path("order_topic"), t.path("customer_topic"), f"{out}/rows", f"{out}/_checkpoint", available_now=True
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/rows")
+

@@ -47,3 +47,37 @@ def test_latency_windows_count_every_log_row(spark):
     matched = log.join(records, ["topic", "partition", "offset"]).count()
     assert windows.agg(F.sum("handled")).first()[0] == matched
     assert windows.filter(F.col("p99_ms") > F.col("max_ms")).count() == 0
+
+
+def test_waiting_stream_equals_batch_when_known(spark):
+    from contractflow.streaming import waiting
+
+    cols = ["partition", "offset", F.col("order").cast("string"), "customerTier", "waited"]
+    assert _rows(waiting.enrich_when_known(spark, FOLDER), cols) == _rows(enrichment.enrich_when_known(spark, FOLDER), cols)
+
+
+def test_waiting_stream_holds_orders_across_batches(spark, tmp_path):
+    import datetime as dt
+
+    from contractflow.sources.topics import BROKER_SCHEMA
+    from contractflow.streaming import waiting
+
+    # Made-up records: two orders arrive before their customer, in separate files.
+    def rec(value, off, sec, topic):
+        import json
+        return (b"c-1", json.dumps(value).encode(), topic, 0, off, dt.datetime(2026, 3, 1, 0, 0, sec, tzinfo=dt.timezone.utc), 0)
+
+    order = {"orderId": "o", "customerId": "c-1", "amount": 1.0, "currency": "USD", "status": "PAID", "createdAt": "2026-03-01T00:00:00Z"}
+    cust = {"customerId": "c-1", "name": "n", "email": "a@b.io", "tier": "GOLD", "createdAt": "2026-03-01T00:00:00Z"}
+    feeds = {"orders": tmp_path / "orders", "customers": tmp_path / "customers"}
+    batches = [([rec(dict(order, orderId="o-1"), 1, 1, "orders.input")], [rec(dict(cust, customerId="c-9"), 1, 1, "customers.input")]),
+               ([rec(dict(order, orderId="o-2"), 2, 2, "orders.input")], [rec(cust, 2, 3, "customers.input")]),
+               ([rec(dict(order, orderId="o-3"), 3, 5, "orders.input")], [rec(dict(cust, tier="SILVER"), 3, 4, "customers.input")])]
+    for orders, customers in batches:
+        spark.createDataFrame(orders, BROKER_SCHEMA).coalesce(1).write.mode("append").parquet(str(feeds["orders"]))
+        spark.createDataFrame(customers, BROKER_SCHEMA).coalesce(1).write.mode("append").parquet(str(feeds["customers"]))
+    q = waiting.start_waiting_enrichment(spark, str(feeds["orders"]), str(feeds["customers"]), str(tmp_path / "out"),
+                                         str(tmp_path / "ckpt"), available_now=True, max_files_per_trigger=1)
+    q.awaitTermination()
+    got = sorted((r.order.orderId, r.customerTier, r.waited) for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert got == [("o-1", "GOLD", True), ("o-2", "GOLD", True), ("o-3", "SILVER", False)]
