@@ -76,12 +76,12 @@ def read_topic_stream(
     """Landed broker records as a file stream, standing in for the broker.
 
     Each new Parquet file in the folder is a new batch of records.  A file
-    gives as many tasks as it has row groups, so each batch is spread
-    round-robin over the cores before decoding (a Kafka source splits by
-    ``minPartitions`` instead).
+    gives as many tasks as it has row groups, so each batch is spread over
+    the cores by record coordinates before decoding (a Kafka source splits
+    by ``minPartitions`` instead).
     """
     stream = read_parquet_stream(spark, path, BROKER_SCHEMA, max_files_per_trigger)
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream.repartition(spark.sparkContext.defaultParallelism, "partition", "offset")
 
 
 def read_kafka_stream(
