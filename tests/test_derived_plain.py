@@ -102,3 +102,25 @@ def test_profile_disagreements(spark):
     got = {(r.product, r.partition, r.offset): (r.job_code is None, r.boundary_errors)
            for r in governance.profile_disagreements(spark, FOLDER).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_boundary_enrichment_equals_replay(spark, sf):
+    folder = os.path.join(DATA_ROOT, sf)
+    events = []
+    for table, side, checks in (("customer_topic", 0, CUSTOMER_CHECKS), ("order_topic", 1, ORDER_CHECKS)):
+        raw = pd.read_parquet(os.path.join(folder, f"{table}.parquet")).drop_duplicates(["partition", "offset"])
+        for r in raw.itertuples():
+            errors, values = check(r.value, checks)
+            if not errors:
+                events.append((r.timestamp.value, side, int(r.partition), int(r.offset), values))
+    stored, expected = {}, {}
+    for _, side, p, o, v in sorted(events, key=lambda e: e[:4]):
+        if side == 0:
+            stored[v["customerId"]] = v["tier"]
+        elif v["customerId"] in stored:
+            expected[(p, o)] = (v["currency"], v["amount"], v["createdAt"], stored[v["customerId"]])
+    rows = enrichment.enrich_orders_boundary(spark, folder).collect()
+    got = {(r.partition, r.offset): (r.order.currency, r.order.amount, r.order.createdAt, r.customerTier) for r in rows}
+    assert len(rows) == len(got)
+    assert got == expected
