@@ -44,18 +44,22 @@ def route_products(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def _declared_records(t: Tables) -> DataFrame:
-    """Registered records with their payload map and declared fields, once per record."""
+    """Registered records with their payload map and declared fields (copies kept).
+
+    Callers reduce each record to a narrow result before collapsing landing
+    copies, so payload maps never cross a shuffle.
+    """
     raw = t.all_topics().select(*RECORD_ID, "value")
     tagged = raw.join(
         t.registry().select(F.col("topic_in").alias("topic"), "product", "fields"), "topic", "inner"
     )
     parsed = J.with_parsed_object(tagged, "value", "_rec", (*RECORD_ID, "product", "fields"))
-    mapped = barrier(
+    return barrier(
         parsed.select(
             *RECORD_ID, "product", "fields", J.object_keys_and_values(F.col("_rec")).alias("_m")
-        )
+        ),
+        (*RECORD_ID, "product", "fields"),
     )
-    return distinct_records(mapped, RECORD_ID)
 
 
 def _field_kinds(m: Column, fields: Column) -> Column:
@@ -96,7 +100,7 @@ def decode_registered_payloads(spark: SparkSession, tables_dir: str) -> DataFram
         .when(wrong, F.lit(WRONG_TYPE))
         .when(bad_ts, F.lit(BAD_TIMESTAMP))
     )
-    return recs.select("product", *RECORD_ID, code.alias("code"))
+    return distinct_records(recs.select("product", *RECORD_ID, code.alias("code")), RECORD_ID)
 
 
 def schema_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +127,8 @@ def schema_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("_m").isNull(),
         F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("malformed").alias("finding"))),
     ).otherwise(F.filter(F.concat(declared, undeclared), lambda x: x["finding"].isNotNull()))
-    exploded = recs.select("product", F.explode(findings).alias("_f"))
+    per_record = distinct_records(recs.select(*RECORD_ID, "product", findings.alias("_findings")), RECORD_ID)
+    exploded = per_record.select("product", F.explode("_findings").alias("_f"))
     return exploded.groupBy("product", F.col("_f.field").alias("field"), F.col("_f.finding").alias("finding")).agg(
         F.count(F.lit(1)).alias("records")
     )

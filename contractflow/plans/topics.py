@@ -107,7 +107,16 @@ def topic_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     is spread over many tasks.
     """
     t = Tables(spark, tables_dir)
-    copies = records_with_copies(t.all_topics())
+    # Only null flags cross the shuffle, not key and payload bytes.
+    flags = t.all_topics().select(
+        *RECORD_ID, "timestamp", F.col("key").isNull().alias("_null_key"), F.col("value").isNull().alias("_null_value")
+    )
+    copies = flags.groupBy(*RECORD_ID).agg(
+        F.any_value("timestamp").alias("timestamp"),
+        F.any_value("_null_key").alias("_null_key"),
+        F.any_value("_null_value").alias("_null_value"),
+        F.count(F.lit(1)).alias("copies"),
+    )
     recs = copies.withColumn("_ob", F.floor(F.col("offset") / F.lit(OFFSET_BUCKET)))
     tp = ["topic", "partition"]
     summary = recs.groupBy(*tp, "_ob").agg(F.max_by("timestamp", "offset").alias("_last_ts"))
@@ -126,8 +135,8 @@ def topic_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
         F.count_if(F.col("timestamp") < prev_ts).alias("out_of_order"),
-        F.count_if(F.col("key").isNull()).alias("null_keys"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if("_null_key").alias("null_keys"),
+        F.count_if("_null_value").alias("null_values"),
     )
 
 
