@@ -146,7 +146,13 @@ def enriched_stream(rows: DataFrame) -> DataFrame:
 
 
 def quarantine_stream(orders: DataFrame, customers: DataFrame, profile: str = "job") -> DataFrame:
-    """Bad order and customer records with payload, stage and reason."""
+    """Bad order and customer records with payload, stage and reason.
+
+    ``reason`` is the code as in the batch quarantine (job profile) or the
+    comma-joined codes (boundary profile); ``errors`` lists every code.
+    Landing copies are dropped by streaming deduplication, whose state holds
+    only the coordinates of bad records.
+    """
     keep = ("partition", "offset", "value")
     if profile == "job":
         o = C.with_order_rule(C.decode_orders(orders, keep))
@@ -154,22 +160,23 @@ def quarantine_stream(orders: DataFrame, customers: DataFrame, profile: str = "j
             F.lit("orders").alias("product"),
             *keep,
             F.when(F.col("code").isNotNull(), F.lit("decode")).otherwise(F.lit("rule")).alias("stage"),
-            F.array(F.coalesce("code", "rule")).alias("reasons"),
+            F.array(F.coalesce("code", "rule")).alias("errors"),
         )
         c = C.decode_customers(customers, keep)
         bad_c = c.filter(F.col("code").isNotNull()).select(
-            F.lit("customers").alias("product"), *keep, F.lit("decode").alias("stage"), F.array("code").alias("reasons")
+            F.lit("customers").alias("product"), *keep, F.lit("decode").alias("stage"), F.array("code").alias("errors")
         )
     else:
         o = C.check_orders(orders, keep)
         bad_o = o.filter(F.size("errors") > 0).select(
-            F.lit("orders").alias("product"), *keep, F.lit("contract").alias("stage"), F.col("errors").alias("reasons")
+            F.lit("orders").alias("product"), *keep, F.lit("contract").alias("stage"), "errors"
         )
         c = C.check_customers(customers, keep)
         bad_c = c.filter(F.size("errors") > 0).select(
-            F.lit("customers").alias("product"), *keep, F.lit("contract").alias("stage"), F.col("errors").alias("reasons")
+            F.lit("customers").alias("product"), *keep, F.lit("contract").alias("stage"), "errors"
         )
-    return bad_o.unionByName(bad_c)
+    bad = bad_o.unionByName(bad_c).dropDuplicates(["product", "partition", "offset"])
+    return bad.select("product", *keep, "stage", F.concat_ws(",", "errors").alias("reason"), "errors")
 
 
 @dataclass

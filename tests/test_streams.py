@@ -81,3 +81,17 @@ def test_waiting_stream_holds_orders_across_batches(spark, tmp_path):
     q.awaitTermination()
     got = sorted((r.order.orderId, r.customerTier, r.waited) for r in spark.read.parquet(str(tmp_path / "out")).collect())
     assert got == [("o-1", "GOLD", True), ("o-2", "GOLD", True), ("o-3", "SILVER", False)]
+
+
+def test_stream_quarantine_matches_batch_quarantine(spark, tmp_path):
+    from contractflow.plans import decoding
+    from contractflow.streaming.enrichment import start_enrichment
+
+    run = start_enrichment(spark, f"{FOLDER}/order_topic.parquet", f"{FOLDER}/customer_topic.parquet", str(tmp_path), available_now=True)
+    run.await_termination()
+    q = spark.read.parquet(run.quarantine_path)
+    assert q.count() == q.dropDuplicates(["product", "partition", "offset"]).count()
+    orders = q.filter("product = 'orders'").select("partition", "offset", "value", "stage", "reason")
+    assert _rows(orders, orders.columns) == _rows(decoding.quarantine_orders(spark, FOLDER), orders.columns)
+    customers = q.filter("product = 'customers'").select("partition", "offset", "value", "reason")
+    assert _rows(customers, customers.columns) == _rows(decoding.quarantine_customers(spark, FOLDER), customers.columns)
