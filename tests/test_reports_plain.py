@@ -135,3 +135,17 @@ def test_order_timelines(spark, orders):
         assert r.statuses == [o["obj"]["status"] for o in recs]
         assert r.final_status == recs[-1]["obj"]["status"] and r.records == len(recs)
         assert r.customer_ids == len({o["obj"]["customerId"] for o in recs})
+
+
+def test_order_status_latest(spark, orders):
+    per = {}
+    for o in orders:
+        if o["good"]:
+            per.setdefault(o["obj"]["orderId"], []).append(o)
+    got = {r.orderId: r for r in changelog.order_status_latest(spark, FOLDER).collect()}
+    assert got.keys() == per.keys()
+    for oid, recs in per.items():
+        recs.sort(key=lambda o: (o["ts"], o["partition"], o["offset"]))
+        last, r = recs[-1]["obj"], got[oid]
+        assert (r.status, r.customerId, r.currency, r.amount) == (last["status"], last["customerId"], last["currency"], float(last["amount"]))
+        assert (r.records, r.first_ts, r.last_ts) == (len(recs), recs[0]["ts"], recs[-1]["ts"])
