@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SPACES = bytes([*range(0x09, 0x0E), 0x20])
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -83,3 +84,72 @@ class SpanHasher:
         mixed ^= mixed >> np.uint64(32)
         mixed *= np.uint64(0xD6E8FEB86659FD93)
         return mixed ^ (mixed >> np.uint64(32))
+
+
+class HashIndex:
+    """Positions of 64-bit keys in a fixed list, looked up for whole arrays."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._keys = np.append(keys.astype(np.uint64), np.uint64(0))
+        self._levels: list[tuple[np.uint64, np.uint64, np.ndarray]] = []
+        left, seed = np.arange(len(keys)), _MULTIPLIER
+        while len(left):
+            bits = int(16 * len(left)).bit_length()
+            factor, shift = np.uint64(seed), np.uint64(64 - bits)
+            slots = (self._keys[left] * factor) >> shift
+            _, first = np.unique(slots, return_index=True)
+            table = np.full(1 << bits, len(keys), np.int32)
+            table[slots[first]] = left[first]
+            self._levels.append((factor, shift, table))
+            rest = np.ones(len(left), bool)
+            rest[first] = False
+            left, seed = left[rest], (seed * 0xD6E8FEB86659FD93 + 2) % (1 << 64) | 1
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Index of each key, or -1. Keys of the list are distinct."""
+        found = np.full(len(keys), -1, np.int32)
+        absent = len(self._keys) - 1
+        for factor, shift, table in self._levels:
+            at = table[(keys * factor) >> shift]
+            hit = (at != absent) & (self._keys[at] == keys)
+            found[hit] = at[hit]
+        return found
+
+
+def summed_blocks(parts: DataFrame) -> dict[int, np.ndarray]:
+    """Element-wise sums of float64 arrays ``(block int, content binary)`` per block.
+
+    Each task adds up the arrays as they stream in and holds one sum per block. Callers
+    choose the number and length of blocks, which bounds what reaches the driver.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                values = np.frombuffer(content.as_buffer(), np.float64)
+                sums[block] = sums[block] + values if block in sums else values.copy()
+        if sums:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()])],
+                ["block", "content"],
+            )
+
+    spread = parts.repartition("block").mapInArrow(add, "block int, content binary")
+    return {row["block"]: np.frombuffer(bytes(row["content"]), np.float64) for row in spread.toLocalIterator()}
+
+
+def array_blocks(values: np.ndarray, size: int = 1 << 16) -> pa.RecordBatch:
+    """A float64 array as rows for ``summed_blocks``."""
+    flat = np.ascontiguousarray(values, np.float64).ravel()
+    cuts = range(0, len(flat), size)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(range(len(cuts)), pa.int32()), pa.array([flat[c : c + size].tobytes() for c in cuts], pa.binary())],
+        ["block", "content"],
+    )
+
+
+def summed_array(parts: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """Sum of arrays that tasks returned through ``array_blocks``; zeros if there were none."""
+    blocks = summed_blocks(parts)
+    return np.concatenate([blocks[k] for k in sorted(blocks)]).reshape(shape) if blocks else np.zeros(shape)
