@@ -23,8 +23,8 @@ from contractflow.session import scratch_dir
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-#: Most fingerprints in a tile, which bounds what one comparison holds in memory.
-TILE_ROWS = 32_768
+#: Most fingerprints in a tile. Two tiles take 4 MB; larger tiles mean fewer copies of each in the shuffle.
+TILE_ROWS = 131_072
 _BLOCK = 128
 _SEED = 42
 
