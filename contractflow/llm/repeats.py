@@ -23,10 +23,10 @@ from contractflow.llm.suffixes import suffix_order, words_at
 
 WIDTH = 50
 _ANCHOR = 16
-#: Text bytes for one shard; its stretches take about four times as much.
-SHARD_BYTES = 6 << 20
+#: Text bytes for one shard; its stretches take about three and a half times as much.
+SHARD_BYTES = 2 << 20
 _PLACE = np.uint64((1 << 28) - 1)
-_STRETCH = np.dtype([("doc", "<i8"), ("start", "<i8"), ("anchor", "<u8"), ("size", "<u1")])
+_STRETCH = np.dtype([("doc", "<i8"), ("start", "<i8"), ("anchor", "<u4"), ("size", "<u1")])
 _REMOVED = np.dtype([("doc", "<i8"), ("start", "<i8"), ("end", "<i8")])
 
 
@@ -40,7 +40,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     size = len(data) - _ANCHOR + 1
     keys = words_at(padded, 0, size).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     keys ^= keys >> np.uint64(29)
-    keys += words_at(padded, 8, size).astype(np.uint64)
+    keys += words_at(padded, _ANCHOR - 8, size).astype(np.uint64)
     keys *= np.uint64(0xD6E8FEB86659FD93)
     keys ^= keys >> np.uint64(32)
     keys *= np.uint64(0x9E3779B97F4A7C15)
@@ -108,13 +108,13 @@ def _dealt(docs: DataFrame, shards: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, packer = SpanHasher(), zstandard.ZstdCompressor(3)
-        for rows, data, offsets in text_blocks(batches, "text", 8 << 20):
+        for rows, data, offsets in text_blocks(batches, "text"):
             ids = rows.column(0).to_numpy()
             text, starts, ends, anchors = stretches(data, offsets)
             owners = ids[text]
             copied = settle_copies(owners, hasher(data, starts, ends))
             shard = (anchors % np.uint64(shards)).astype(np.int64)
-            order = np.lexsort((anchors, shard))
+            order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
             names, contents = [], []
             for k in np.flatnonzero(np.diff(cuts)).tolist():
@@ -124,35 +124,57 @@ def _dealt(docs: DataFrame, shards: int) -> DataFrame:
                 removed["doc"], removed["start"] = owners[settled], starts[settled] - offsets[text[settled]]
                 removed["end"] = removed["start"] + ends[settled] - starts[settled]
                 open_ = np.zeros(len(own), _STRETCH)
-                open_["doc"], open_["start"], open_["anchor"] = owners[own], starts[own] - offsets[text[own]], anchors[own]
+                open_["doc"], open_["start"] = owners[own], starts[own] - offsets[text[own]]
+                open_["anchor"] = anchors[own] // np.uint64(shards)
                 open_["size"] = ends[own] - starts[own]
                 head = np.array([len(removed), len(own)], np.int64)
                 bytes_ = _gather(data, starts[own], ends[own] - starts[own])
                 names.append(k)
-                contents.append(packer.compress(b"".join(x.tobytes() for x in (head, removed, *_columns(open_), bytes_))))
+                contents.append(packer.compress(b"".join((head.tobytes(), removed.tobytes(), *_planes(open_), bytes_.tobytes()))))
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array(contents, pa.binary())], ["shard", "content"])
 
     return docs.mapInArrow(deal, "shard int, content binary")
 
 
-def _columns(table: np.ndarray) -> list[np.ndarray]:
-    return [np.ascontiguousarray(table[name]) for name in table.dtype.names]
+def _planes(table: np.ndarray) -> list[bytes]:
+    """The table by column and byte, which compresses better; ids as differences."""
+    columns = {name: np.ascontiguousarray(table[name]) for name in table.dtype.names}
+    columns["doc"] = np.diff(columns["doc"], prepend=0)
+    return [c.view(np.uint8).reshape(len(table), -1).T.tobytes() if len(table) else b"" for c in columns.values()]
+
+
+def _from_planes(raw: np.ndarray, rows: int) -> np.ndarray:
+    table, at = np.zeros(rows, _STRETCH), 0
+    for name in _STRETCH.names if rows else ():
+        width = _STRETCH[name].itemsize
+        plane = np.ascontiguousarray(raw[at : at + rows * width].reshape(width, rows).T)
+        table[name] = plane.view(_STRETCH[name]).ravel()
+        at += rows * width
+    table["doc"] = np.cumsum(table["doc"])
+    return table
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of many spans, some megabytes at a time."""
+    hasher, result = SpanHasher(), np.zeros(len(starts), np.uint64)
+    cuts = np.searchsorted(np.cumsum(sizes), np.arange(0, int(sizes.sum()) + (2 << 20), 2 << 20), "right")
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        ends = np.cumsum(sizes[a:b])
+        result[a:b] = hasher(_gather(data, starts[a:b], sizes[a:b]), ends - sizes[a:b], ends)
+    return result
 
 
 def _compared(shard: pa.Table) -> pa.Table:
     """Removed spans ``(doc, start, end)`` of one shard."""
-    removed, parts, texts = [], {name: [] for name in _STRETCH.names}, []
+    removed, parts, texts = [], [], []
     for content in shard["content"]:
         raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(content.as_py()), np.uint8)
         settled, own = raw[:16].view(np.int64).tolist()
         at = 16 + settled * _REMOVED.itemsize
         removed.append(raw[16:at].view(_REMOVED))
-        for name in _STRETCH.names:
-            end = at + own * _STRETCH[name].itemsize
-            parts[name].append(raw[at:end].view(_STRETCH[name]) if end > at else np.zeros(0, _STRETCH[name]))
-            at = end
-        texts.append(raw[at:])
-    docs, places, anchors, sizes = (np.concatenate(parts[name]) for name in _STRETCH.names)
+        parts.append(_from_planes(raw[at:], own))
+        texts.append(raw[at + own * _STRETCH.itemsize :])
+    docs, places, anchors, sizes = (np.concatenate([part[name] for part in parts]) for name in _STRETCH.names)
     sizes = sizes.astype(np.int64)
     data = np.concatenate(texts)
     starts = np.cumsum(sizes) - sizes
@@ -167,7 +189,7 @@ def _compared(shard: pa.Table) -> pa.Table:
         return some[(low < high)[which]]
 
     own = several(np.arange(len(docs)))
-    copied = settle_copies(docs[own], SpanHasher()(data, starts[own], starts[own] + sizes[own]))
+    copied = settle_copies(docs[own], _hashes(data, starts[own], sizes[own]))
     whole = np.zeros(int(copied.sum()), _REMOVED)
     settled = own[copied]
     whole["doc"], whole["start"], whole["end"] = docs[settled], places[settled], places[settled] + sizes[settled]
@@ -193,7 +215,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    shards = max(8, total // SHARD_BYTES)
+    shards = max(16, total // SHARD_BYTES)
     spans = _dealt(docs.where("doc_id IS NOT NULL"), shards).groupBy("shard").applyInArrow(
         _compared, "doc long, start long, end long"
     )
