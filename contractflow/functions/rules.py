@@ -21,7 +21,7 @@ CUSTOMER_RULES = ("email_valid", "tier_known")
 # ASCII local@domain: local part of letters, digits and . _ % + -; domain of
 # dot-separated labels of letters, digits and hyphens, ending in a label of
 # two or more letters.
-EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@([A-Za-z0-9-]+\.)+[A-Za-z]{2,}$"
+EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@([A-Za-z0-9-]+\.)+[A-Za-z]{2,}\z"
 
 
 def is_finite(x: Column) -> Column:

@@ -25,7 +25,7 @@ from contractflow.functions import json as J
 from contractflow.products import Field
 
 # Numeric text the boundary profile coerces: sign, digits, fraction, exponent.
-NUMERIC_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 MALFORMED = "malformed_json"
 MISSING = "missing_field"

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contractflow.session import is_folder
+
 BROKER_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -64,7 +66,7 @@ def read_parquet_stream(spark: SparkSession, path: str, schema=None, max_files_p
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         parent, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)

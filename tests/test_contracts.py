@@ -212,3 +212,10 @@ def test_payload_is_parsed_once(spark):
     # One projection parses the payload (its two uses are one common subexpression);
     # no filter re-parses it.
     assert len(nodes) == 1 and "Filter" not in nodes[0], plan
+
+
+def test_boundary_rejects_trailing_newlines(spark):
+    assert boundary_order(spark, order(amount="99.9")).errors == []
+    assert boundary_order(spark, order(amount="99.9\n")).errors != []
+    assert boundary_customer(spark, customer(email="a@b.com")).errors == []
+    assert boundary_customer(spark, customer(email="a@b.com\n")).errors != []

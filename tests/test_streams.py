@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from contractflow.plans import enrichment, governance, topics
+from contractflow.sources.topics import read_parquet_stream
 from contractflow.streaming import jobs
 from conftest import tables
 
@@ -95,3 +96,13 @@ def test_stream_quarantine_matches_batch_quarantine(spark, tmp_path):
     assert _rows(orders, orders.columns) == _rows(decoding.quarantine_orders(spark, FOLDER), orders.columns)
     customers = q.filter("product = 'customers'").select("partition", "offset", "value", "reason")
     assert _rows(customers, customers.columns) == _rows(decoding.quarantine_customers(spark, FOLDER), customers.columns)
+
+
+def test_stream_reads_a_folder_by_path_and_by_uri(spark, tmp_path):
+    folder = tmp_path / "order_topic.parquet"
+    spark.read.parquet(f"{FOLDER}/order_topic.parquet").limit(50).write.parquet(str(folder))
+    for number, path in enumerate((str(folder), folder.as_uri())):
+        query = read_parquet_stream(spark, path).writeStream.format("memory").queryName(f"read_{number}").start()
+        query.processAllAvailable()
+        query.stop()
+        assert spark.table(f"read_{number}").count() == 50
