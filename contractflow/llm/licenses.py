@@ -44,6 +44,7 @@ LICENSE_FILE = r"(?i)(^|/)(LICEN[CS]E|COPYING)([.-][^/]*)?$"
 WHOLE_TEXT_WORDS = 60
 
 _WORD = re.compile(r"[a-z0-9]+")
+_BYTE_WORD = re.compile(rb"[a-z0-9]+")
 
 
 def _words(text: str) -> list[str]:
@@ -65,8 +66,8 @@ class TemplateIndex:
                     break
                 needed.add(word)
                 left -= vector[word] ** 2
-        self.needed = sorted(needed)
-        self._search = re.compile(b"|".join(rb"(?<![a-z0-9])" + re.escape(w.encode()) + rb"(?![a-z0-9])" for w in self.needed))
+        self.needed = frozenset(needed)
+        self._needed_bytes = {word.encode() for word in needed}
 
     def _vector(self, words: list[str]) -> dict[str, float]:
         rare = max(self.weights.values(), default=1.0)
@@ -76,16 +77,27 @@ class TemplateIndex:
         length = sum(v * v for v in vector.values()) ** 0.5
         return {word: value / length for word, value in vector.items()} if length else {}
 
+    def _lines(self, lowered: bytes) -> list[tuple[int, int]]:
+        """Start and end of every line that holds a needed word."""
+        lines = set()
+        for word in self._needed_bytes.intersection(_BYTE_WORD.findall(lowered)):
+            at = lowered.find(word)
+            while at >= 0:
+                after = at + len(word)
+                if lowered[at - 1 : at].isalnum() or lowered[after : after + 1].isalnum():
+                    at = lowered.find(word, at + 1)
+                    continue
+                end = lowered.find(b"\n", after)
+                end = len(lowered) if end < 0 else end
+                lines.add((lowered.rfind(b"\n", 0, at) + 1, end))
+                at = lowered.find(word, end)
+        return sorted(lines)
+
     def best(self, text: bytes) -> tuple[str, float] | None:
         """The template nearest to a line of the text or to a short text as a whole."""
         lowered = text.lower()
-        lines: dict[int, int] = {}
-        place = 0
-        while found := self._search.search(lowered, place):
-            start = lowered.rfind(b"\n", 0, found.start()) + 1
-            end = lowered.find(b"\n", found.end())
-            place = lines[start] = len(lowered) if end < 0 else end
-        parts = [_words(lowered[a:b].decode(errors="replace")) for a, b in lines.items()]
+        lines = self._lines(lowered)
+        parts = [_words(lowered[a:b].decode(errors="replace")) for a, b in lines]
         if len(lines) > 1 and len(lowered) < 40 * WHOLE_TEXT_WORDS:
             parts.append(_words(lowered.decode(errors="replace"))[: WHOLE_TEXT_WORDS + 1])
         best = None
@@ -101,8 +113,7 @@ class TemplateIndex:
     def _sentences(self, words: list[str]) -> Iterator[list[str]]:
         """The words as a whole and, if they are many, each stretch as long as a template."""
         yield words
-        needed = {*self.needed}
-        at = [k for k, word in enumerate(words) if word in needed]
+        at = [k for k, word in enumerate(words) if word in self.needed]
         for size in sorted({sum(1 for _ in template) for _, template in self.vectors}):
             if len(words) > size:
                 for first in sorted({max(0, k - shift) for k in at for shift in (0, size // 2, size - 1)}):
@@ -115,10 +126,9 @@ def word_weights(files: DataFrame) -> dict[str, float]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, known = np.zeros(len(words) + 1), {word.encode(): k for k, word in enumerate(words)}
-        split = re.compile(rb"[a-z0-9]+")
         for _, data, offsets in text_blocks(batches, "text"):
             for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-                for word in known.keys() & {*split.findall(data[a:b].tobytes().lower())}:
+                for word in known.keys() & {*_BYTE_WORD.findall(data[a:b].tobytes().lower())}:
                     totals[known[word]] += 1
             totals[-1] += len(offsets) - 1
         yield array_blocks(totals)
