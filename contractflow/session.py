@@ -59,6 +59,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with the folders above it."""
+    hpath, fs = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder on its file system."""
     hpath, fs = _fs(spark, path)

@@ -1,0 +1,204 @@
+"""Orders held until it is settled which customer version they take.
+
+Which version an order gets depends on record time, but files and partitions
+deliver records in any order.  So each micro-batch only stores its decoded
+rows, and an order is released once both topics have passed its timestamp.
+A release is a batch job: the same skew-safe as-of join as in the bounded run,
+over all customer versions stored so far.  When a drain ends, every order still
+held is released, so the result does not depend on how the input was cut into
+micro-batches.
+
+A release is planned first (a range of stored rows), then written in overwrite
+mode and marked as done.  A restart completes a planned release from its plan,
+so nothing is lost or written twice.  Released orders are never revised.
+"""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from contractflow.operators import enrich as E
+from contractflow.session import child_dirs, path_exists, touch
+
+#: An order waits about this long, twice at most, for a topic that has gone quiet.
+MAX_WAIT_SECONDS = 60
+_EARLIEST = -(1 << 62)
+_PLAN_SCHEMA = (
+    "number long, first long, after long, upto long, low long, high long, "
+    "orders_at long, customers_at long, marked long, marked_at long"
+)
+
+
+@dataclass(frozen=True)
+class Release:
+    """Orders of micro-batches ``first..upto`` with a time in ``(low, high]``, and late ones of batches past ``after``.
+
+    ``orders_at`` and ``customers_at`` are the latest record times seen of each topic;
+    ``marked`` is the latest order time at wall-clock second ``marked_at``.
+    """
+
+    number: int = -1
+    first: int = 0
+    after: int = -1
+    upto: int = -1
+    low: int = _EARLIEST
+    high: int = _EARLIEST
+    orders_at: int = _EARLIEST
+    customers_at: int = _EARLIEST
+    marked: int = _EARLIEST
+    marked_at: int = 0
+
+
+def _last_number(spark: SparkSession, folder: str, prefix: str) -> int:
+    numbers = [int(n[len(prefix) :]) for n in child_dirs(spark, folder) if n.startswith(prefix)]
+    return max((n for n in numbers if path_exists(spark, f"{folder}/{prefix}{n}/_SUCCESS")), default=-1)
+
+
+class HeldOrders:
+    """The stored rows of one stream and their releases.
+
+    ``write(enriched, number)`` stores the rows of a release; it may be called again
+    with the same number and rows, and must then replace what it wrote before.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        write: Callable[[DataFrame, int], None],
+        *,
+        drain: bool,
+        max_wait_seconds: int = MAX_WAIT_SECONDS,
+    ) -> None:
+        self._spark, self._root, self._write = spark, root, write
+        self._schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        self._drain, self._max_wait = drain, max_wait_seconds
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep a micro-batch; in a live run also release what is settled."""
+        batch.write.partitionBy("side").mode("overwrite").parquet(f"{self._root}/rows/batch={batch_id}")
+        if not self._drain:
+            self._release(batch_id, everything=False)
+
+    def release_all(self) -> None:
+        """Release every order still held."""
+        last = _last_number(self._spark, f"{self._root}/rows", "batch=")
+        if last >= 0:
+            self._release(last, everything=True)
+
+    def complete(self) -> None:
+        """Carry out the last planned release if a failure cut it off."""
+        last = self._last_plan()
+        if last.number >= 0:
+            self._carry_out(last)
+
+    def _last_plan(self) -> Release:
+        number = _last_number(self._spark, f"{self._root}/plans", "release=")
+        if number < 0:
+            return Release()
+        return Release(**self._spark.read.schema(_PLAN_SCHEMA).parquet(f"{self._root}/plans/release={number}").first().asDict())
+
+    def _rows(self, side: int, upto: int) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(f"{self._root}/rows")
+        return rows.where((F.col("side") == side) & (F.col("batch") <= upto)).withColumn(
+            "_us", F.coalesce(F.unix_micros("timestamp"), F.lit(_EARLIEST))
+        )
+
+    def _release(self, batch_id: int, everything: bool) -> None:
+        number = 2 * batch_id + everything
+        plan = self._last_plan()
+        if plan.number < number:
+            plan = self._plan(plan, number, batch_id, everything)
+            self._spark.createDataFrame([asdict(plan)], _PLAN_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+                f"{self._root}/plans/release={number}"
+            )
+        self._carry_out(plan)
+
+    def _plan(self, previous: Release, number: int, batch_id: int, everything: bool) -> Release:
+        def latest(side: int, before: int) -> int:
+            new = self._rows(side, batch_id).where(F.col("batch") > previous.upto)
+            return max(before, new.agg(F.coalesce(F.max("_us"), F.lit(_EARLIEST))).first()[0])
+
+        orders_at, customers_at = latest(1, previous.orders_at), latest(0, previous.customers_at)
+        # More records may still come with the very latest time.
+        high = max(previous.high, orders_at if everything else min(orders_at, customers_at) - 1)
+        now, marked, marked_at = int(time.time()), previous.marked, previous.marked_at
+        if now - marked_at >= self._max_wait:
+            high, marked, marked_at = max(high, marked), orders_at, now
+        plan = replace(
+            previous,
+            number=number,
+            after=previous.upto,
+            upto=batch_id,
+            low=previous.high,
+            high=high,
+            orders_at=orders_at,
+            customers_at=customers_at,
+            marked=marked,
+            marked_at=marked_at,
+        )
+        # Batches before the first one that held an order after the last release need not be read again.
+        held = self._rows(1, previous.upto).where((F.col("batch") >= previous.first) & (F.col("_us") > previous.high))
+        first = held.agg(F.min("batch")).first()[0]
+        return replace(plan, first=previous.upto + 1 if first is None else first)
+
+    def _carry_out(self, plan: Release) -> None:
+        done = f"{self._root}/done/{plan.number}"
+        if path_exists(self._spark, done):
+            return
+        late = F.col("batch") > plan.after
+        due = self._rows(1, plan.upto).where(
+            (F.col("batch") >= plan.first) & (F.col("_us") <= plan.high) & (late | (F.col("_us") > plan.low))
+        )
+        joined = E.arrival_join(due, self._rows(0, plan.upto), version_cols=("tier",))
+        self._write(E.enriched_rows(joined), plan.number)
+        touch(self._spark, done)
+
+
+class HeldQuery:
+    """A running stream with held orders; waiting for the end of a drain releases them all."""
+
+    def __init__(self, query: StreamingQuery, held: HeldOrders, drain: bool) -> None:
+        self.query, self._held, self._drain = query, held, drain
+
+    @property
+    def recentProgress(self) -> list:
+        return self.query.recentProgress
+
+    def awaitTermination(self) -> None:
+        self.query.awaitTermination()
+        if self._drain:
+            self._held.release_all()
+
+    def stop(self) -> None:
+        self.query.stop()
+
+
+def start_held_enrichment(
+    rows: DataFrame,
+    root: str,
+    checkpoint: str,
+    write: Callable[[DataFrame, int], None],
+    *,
+    available_now: bool,
+    interval: str,
+    max_wait_seconds: int = MAX_WAIT_SECONDS,
+) -> HeldQuery:
+    """Enrich a stream of side-tagged rows; landing copies count once, whichever batches they come in."""
+    held = HeldOrders(rows.sparkSession, root, rows.schema, write, drain=available_now, max_wait_seconds=max_wait_seconds)
+    held.complete()
+    writer = (
+        rows.dropDuplicates(["side", "partition", "offset"])
+        .writeStream.foreachBatch(held.store)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return HeldQuery(writer.start(), held, available_now)

@@ -2,107 +2,31 @@
 
 Both topics are read as streams and decoded in the JVM exactly as in the
 bounded job.  Good orders and decoded customer versions are tagged with a
-side (0 customer, 1 order), unioned, and grouped by ``customerId`` into
-``applyInPandasWithState``: the state of a customer is its last stored
-version.  Within a micro-batch each group's rows are sorted by arrival key
-(timestamp, side, partition, offset) and scanned with vectorised numpy, so
-records in one batch behave exactly like the bounded job; across batches,
-delivery order decides, as for any live consumer.  Enriched rows are encoded
-as JSON lines into a file sink (exactly-once with the checkpoint); bad
-records go to a quarantine sink from a second query over the same sources.
-
-A very hot customer's rows of one micro-batch are handled by one task, so
-the trigger size (``max_files_per_trigger`` / Kafka ``maxOffsetsPerTrigger``)
-bounds that group.
+side (0 customer, 1 order) and held until their order in time is settled
+(see ``arrivals``); then the orders are joined as in the bounded job.  Enriched
+rows are written as JSON lines, one folder per release; bad records go to a
+quarantine sink from a second query over the same sources.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from contractflow.functions.instants import parse_instant
 from contractflow.operators import contracts as C
 from contractflow.plans.publishing import enriched_json
 from contractflow.products import ORDER_COLUMNS, ORDER_STRUCT
-from contractflow.session import configure_session
-from contractflow.sources.topics import read_topic_stream
-
-from pyspark import cloudpickle
-
-# Python workers need not have this package installed: ship its
-# functions (the state step) by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from contractflow.session import configure_session, path_exists
+from contractflow.sources.topics import read_topic_stream, write_kafka
+from contractflow.streaming.arrivals import MAX_WAIT_SECONDS, HeldQuery, start_held_enrichment
 
 CHECKPOINT_INTERVAL = "5 seconds"
 
-_OUT_SCHEMA = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        *ORDER_STRUCT.fields,
-        T.StructField("customerTier", T.StringType()),
-    ]
-)
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("tier", T.StringType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-    ]
-)
-
-
-def _arrival_step(key, batches: Iterator[pd.DataFrame], state):
-    """One customer's rows of one micro-batch: emit matched orders, keep the last version.
-
-    Runs on Python workers and refers only to pandas/numpy.  Rows are put in
-    arrival order with one ``lexsort``; landing copies (same side, partition
-    and offset) sort next to each other and are dropped; the last customer
-    row at or before each order is found with a running maximum.
-    """
-    import numpy as np
-
-    chunks = list(batches)
-    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    side = pdf["side"].to_numpy()
-    part = pdf["partition"].to_numpy()
-    offs = pdf["offset"].to_numpy()
-    ts = pdf["timestamp"].to_numpy(dtype="datetime64[us]").astype("int64")
-    order = np.lexsort((offs, part, side, ts))
-    side, part, offs, ts = side[order], part[order], offs[order], ts[order]
-    fresh = np.ones(len(order), dtype=bool)
-    fresh[1:] = (side[1:] != side[:-1]) | (part[1:] != part[:-1]) | (offs[1:] != offs[:-1])
-    order, side = order[fresh], side[fresh]
-    is_customer = side == 0
-    positions = np.where(is_customer, np.arange(len(order)), -1)
-    last_customer = np.maximum.accumulate(positions) if len(order) else positions
-    tiers = pdf["tier"].to_numpy(dtype=object)[order]
-    stored = state.get[0] if state.exists else None
-    matched = np.where(last_customer >= 0, tiers[np.maximum(last_customer, 0)], stored)
-    emit = ~is_customer & pd.notna(matched)
-    if is_customer.any():
-        last = order[np.flatnonzero(is_customer)[-1]]
-        state.update((
-            pdf["tier"].iat[last],
-            pd.Timestamp(pdf["timestamp"].iat[last]).to_pydatetime(),
-            int(pdf["partition"].iat[last]),
-            int(pdf["offset"].iat[last]),
-        ))
-    out = pdf.iloc[order[emit]]
-    out = out.assign(customerTier=matched[emit], customerId=key[0])
-    yield out[[f.name for f in _OUT_SCHEMA.fields]]
-
-
 def tagged_rows(orders: DataFrame, customers: DataFrame, profile: str = "job") -> DataFrame:
     """Good orders and storable customer versions as one side-tagged frame."""
     keep = ("partition", "offset", "timestamp")
@@ -131,20 +55,6 @@ def tagged_rows(orders: DataFrame, customers: DataFrame, profile: str = "job") -
     return c.unionByName(o)
 
 
-def enriched_stream(rows: DataFrame) -> DataFrame:
-    """Arrival-order enrichment over a side-tagged stream; ``enrichedAt`` is the batch time."""
-    matched = rows.groupBy("customerId").applyInPandasWithState(
-        _arrival_step, _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return matched.select(
-        "partition",
-        "offset",
-        C.order_struct().alias("order"),
-        "customerTier",
-        F.current_timestamp().alias("enrichedAt"),
-    )
-
-
 def quarantine_stream(orders: DataFrame, customers: DataFrame, profile: str = "job") -> DataFrame:
     """Bad order and customer records with payload, stage and reason.
 
@@ -181,7 +91,7 @@ def quarantine_stream(orders: DataFrame, customers: DataFrame, profile: str = "j
 
 @dataclass
 class EnrichmentStream:
-    enriched: StreamingQuery
+    enriched: HeldQuery
     quarantine: StreamingQuery
     enriched_path: str
     quarantine_path: str
@@ -214,16 +124,24 @@ def start_enrichment(
     customers: DataFrame | None = None,
     kafka_bootstrap: str | None = None,
     output_topic: str = "orders.enriched",
+    max_wait_seconds: int = MAX_WAIT_SECONDS,
 ) -> EnrichmentStream:
     """Start the enrichment and quarantine queries; returns their handles.
 
     Sources are folders (or files) of landed broker records; pass ``orders``
     and ``customers`` streaming frames instead to read Kafka.  With
     ``kafka_bootstrap`` the enriched lines are published to ``output_topic``
-    keyed by orderId (at-least-once, as Kafka sinks are) instead of the
-    exactly-once file sink.  State, source
-    positions and sink commits live under ``checkpoint_dir`` (default
-    ``<output_dir>/_checkpoints``) and are written every ``interval``.
+    keyed by orderId (at-least-once, as Kafka sinks are) instead of written
+    to files exactly once.  Held rows, source positions and sink commits live
+    under ``checkpoint_dir`` (default ``<output_dir>/_checkpoints``) and are
+    written every ``interval``.
+
+    The cut into micro-batches does not change a drained result
+    (``available_now``; call ``await_termination`` to release the last orders).
+    In a live run an order waits until both topics have passed its timestamp,
+    or about ``max_wait_seconds`` if one of them is quiet; a customer record
+    that arrives after that comes too late for it.  If both are quiet, the last
+    orders leave with the next record or drain.
     """
     configure_session(spark)
     ckpt = checkpoint_dir or f"{output_dir}/_checkpoints"
@@ -234,26 +152,25 @@ def start_enrichment(
         return o, c
 
     o, c = sources()
-    enriched = enriched_stream(tagged_rows(o, c, profile))
-    value = enriched_json(F.col("order"), F.col("customerTier"), F.col("enrichedAt"))
     enriched_path = f"{output_dir}/enriched"
-    if kafka_bootstrap:
-        records = enriched.select(
-            F.lit(output_topic).alias("topic"), F.col("order.orderId").alias("key"), value.alias("value")
-        )
-        sink = (
-            records.writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", kafka_bootstrap)
-            .option("checkpointLocation", f"{ckpt}/enriched")
-        )
-    else:
-        sink = (
-            enriched.select(value.alias("value"))
-            .writeStream.format("text")
-            .option("path", enriched_path)
-            .option("checkpointLocation", f"{ckpt}/enriched")
-        )
-    q1 = _trigger(sink, available_now, interval).start()
+
+    def write(enriched: DataFrame, number: int) -> None:
+        value = enriched_json(F.col("order"), F.col("customerTier"), F.col("enrichedAt")).alias("value")
+        if kafka_bootstrap:
+            records = enriched.select(F.lit(output_topic).alias("topic"), F.col("order.orderId").alias("key"), value)
+            write_kafka(records, kafka_bootstrap).save()
+        else:
+            enriched.select(value).write.mode("overwrite").text(f"{enriched_path}/release={number}")
+
+    q1 = start_held_enrichment(
+        tagged_rows(o, c, profile),
+        f"{ckpt}/held",
+        f"{ckpt}/enriched",
+        write,
+        available_now=available_now,
+        interval=interval,
+        max_wait_seconds=max_wait_seconds,
+    )
     o2, c2 = sources()
     quarantine_path = f"{output_dir}/quarantine"
     q2 = _trigger(
@@ -283,7 +200,8 @@ _LINE_SCHEMA = T.StructType(
 
 def read_enriched_lines(spark: SparkSession, path: str) -> DataFrame:
     """Enriched JSON lines parsed back into ``order``, ``customerTier``, ``enrichedAt``."""
-    parsed = spark.read.text(path).select(F.from_json("value", _LINE_SCHEMA).alias("j"))
+    lines = spark.read.text(path) if path_exists(spark, path) else spark.createDataFrame([], "value string")
+    parsed = lines.select(F.from_json("value", _LINE_SCHEMA).alias("j"))
     o = F.col("j.order")
     order = F.struct(
         *[
