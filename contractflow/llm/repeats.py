@@ -26,16 +26,19 @@ _ANCHOR = 16
 #: Text bytes for one shard; its stretches take about three and a half times as much.
 SHARD_BYTES = 2 << 20
 _PLACE = np.uint64((1 << 28) - 1)
-_STRETCH = np.dtype([("doc", "<i8"), ("start", "<i8"), ("anchor", "<u4"), ("size", "<u1")])
+_STRETCH = np.dtype([("doc", "<i8"), ("start", "<i8"), ("anchor", "<u1"), ("size", "<u1")])
 _REMOVED = np.dtype([("doc", "<i8"), ("start", "<i8"), ("end", "<i8")])
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, start and end (in ``data``) and anchor of every stretch; together they hold all windows."""
+def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start and end (in ``data``) of every stretch, its anchor's hash and where in it the anchor stands.
+
+    Together the stretches hold all windows.
+    """
     none = np.zeros(0, np.int64)
     count = len(data) - WIDTH + 1
     if count <= 0:
-        return none, none, none, none.astype(np.uint64)
+        return none, none, none, none.astype(np.uint64), none
     padded = np.concatenate((data, np.zeros(_ANCHOR, np.uint8)))
     size = len(data) - _ANCHOR + 1
     keys = words_at(padded, 0, size).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -58,7 +61,9 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     begins = inside & np.concatenate(([True], (least[1:] != least[:-1]) | ~inside[:-1]))
     ends = inside & np.concatenate(((least[1:] != least[:-1]) | ~inside[1:], [True]))
     starts = np.flatnonzero(begins)
-    return np.searchsorted(offsets, starts, "right") - 1, starts, np.flatnonzero(ends) + WIDTH, least[starts] >> np.uint64(28)
+    least = least[starts]
+    inner = (least - starts.astype(np.uint64)) & _PLACE
+    return np.searchsorted(offsets, starts, "right") - 1, starts, np.flatnonzero(ends) + WIDTH, least >> np.uint64(28), inner
 
 
 def settle_copies(docs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -110,7 +115,7 @@ def _dealt(docs: DataFrame, shards: int) -> DataFrame:
         hasher, packer = SpanHasher(), zstandard.ZstdCompressor(3)
         for rows, data, offsets in text_blocks(batches, "text"):
             ids = rows.column(0).to_numpy()
-            text, starts, ends, anchors = stretches(data, offsets)
+            text, starts, ends, anchors, inner = stretches(data, offsets)
             owners = ids[text]
             copied = settle_copies(owners, hasher(data, starts, ends))
             shard = (anchors % np.uint64(shards)).astype(np.int64)
@@ -125,7 +130,7 @@ def _dealt(docs: DataFrame, shards: int) -> DataFrame:
                 removed["end"] = removed["start"] + ends[settled] - starts[settled]
                 open_ = np.zeros(len(own), _STRETCH)
                 open_["doc"], open_["start"] = owners[own], starts[own] - offsets[text[own]]
-                open_["anchor"] = anchors[own] // np.uint64(shards)
+                open_["anchor"] = inner[own]
                 open_["size"] = ends[own] - starts[own]
                 head = np.array([len(removed), len(own)], np.int64)
                 bytes_ = _gather(data, starts[own], ends[own] - starts[own])
@@ -174,10 +179,12 @@ def _compared(shard: pa.Table) -> pa.Table:
         removed.append(raw[16:at].view(_REMOVED))
         parts.append(_from_planes(raw[at:], own))
         texts.append(raw[at + own * _STRETCH.itemsize :])
-    docs, places, anchors, sizes = (np.concatenate([part[name] for part in parts]) for name in _STRETCH.names)
+    docs, places, inner, sizes = (np.concatenate([part[name] for part in parts]) for name in _STRETCH.names)
     sizes = sizes.astype(np.int64)
     data = np.concatenate(texts)
     starts = np.cumsum(sizes) - sizes
+    # Only the anchors' places travel; their bytes are in the stretches.
+    anchors = _hashes(data, starts + inner, np.full(len(starts), _ANCHOR))
 
     def several(some: np.ndarray) -> np.ndarray:
         """Those of ``some`` stretches whose anchor more than one document has."""
