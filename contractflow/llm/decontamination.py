@@ -24,14 +24,18 @@ CELL = 16
 WINDOW = 3
 #: Dimensions of the latent space.
 RANK = 128
-#: Words in more than this share of all passages say nothing about an item.
+#: Words in more than this share of all cells say little about an item, and count only if it has no rarer ones.
 COMMON = 0.01
+#: So many of an item's rarest words count whatever their share: a leak makes its own words common.
+RAREST = 12
 MIN_COSINE = 0.35
 #: Least length of a passage's projection on an item, as a share of the item's own length: two shared words are no copy.
 MIN_PROJECTION = 0.35
 #: Share of an item's words that a passage has in the same order: a copy, or a rewording that needs the answer too.
 COPY_SHARE = 0.7
 REWORDED_SHARE = 0.5
+#: Rare words that stand for an answer which is neither given nor to be read off the last sentence.
+ANSWER_WORDS = 5
 #: Benchmark items handled at a time, which bounds what is sent to every task.
 ITEMS_PER_PASS = 20_000
 
@@ -48,6 +52,7 @@ class _Items:
     ids: list
     words: list[np.ndarray]
     answers: list[np.ndarray]
+    answer_given: list[bool]
     vocabulary: np.ndarray
 
 
@@ -74,6 +79,7 @@ def _load_items(rows: list) -> _Items:
         [row["item_id"] for row, _ in kept],
         [words for _, words in kept],
         [hashed(row["answer"] or answer(row["text"])) for row, _ in kept],
+        [bool(row["answer"]) for row, _ in kept],
         np.unique(np.concatenate([np.zeros(0, np.uint64), *(words for _, words in kept)])),
     )
 
@@ -136,6 +142,24 @@ def _passage_frequencies(docs: DataFrame, items: _Items) -> tuple[np.ndarray, fl
     return totals[:size], totals[size]
 
 
+def _word_weights(items: _Items, counts: np.ndarray, cells: float) -> np.ndarray:
+    """Weight of each vocabulary word by its rarity; 0 for common words that no item depends on."""
+    kept = counts <= max(COMMON * cells, 50)
+    for words in items.words:
+        own = np.unique(np.searchsorted(items.vocabulary, words))
+        kept[own[np.argsort(counts[own], kind="stable")[:RAREST]]] = True
+    return np.where(kept, np.log1p((cells + 2) / (counts + 1)), 0.0)
+
+
+def _set_rare_answers(items: _Items, counts: np.ndarray) -> None:
+    """Let an item's last few rare words be its answer where its last sentence has only common ones."""
+    for k, words in enumerate(items.words):
+        shares = counts[np.searchsorted(items.vocabulary, words)]
+        rare = words[shares <= np.median(shares)]
+        if not items.answer_given[k] and not np.isin(items.answers[k], rare).any():
+            items.answers[k] = rare[-ANSWER_WORDS:]
+
+
 def _latent_space(docs: DataFrame, items: _Items, weights: np.ndarray, rank: int) -> np.ndarray:
     """Latent vector of each vocabulary word times its weight, by a one-pass randomised SVD.
 
@@ -280,8 +304,8 @@ def fit_retrievers(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> I
         if not loaded.ids:
             continue
         counts, cells = _passage_frequencies(docs, loaded)
-        weights = np.where(counts <= max(COMMON * cells, 50), np.log((cells + 2) / (counts + 1)), 0.0)
-        yield Retriever(loaded, _latent_space(docs, loaded, weights, rank))
+        _set_rare_answers(loaded, counts)
+        yield Retriever(loaded, _latent_space(docs, loaded, _word_weights(loaded, counts, cells), rank))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
