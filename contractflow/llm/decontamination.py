@@ -4,7 +4,8 @@ Retrieval is latent-semantic. Passages of all documents are TF-IDF vectors over
 words of the benchmark; one distributed pass sketches their covariance, from which a
 randomised singular value decomposition gives the latent space. Passages whose cosine
 to an item is high in that space are then compared with it word by word: the longest
-common subsequence decides clear cases, and the item's answer the reworded ones.
+common subsequence decides clear cases, and the item's answer the reworded ones. An item
+longer than a passage is retrieved by its parts and compared as a whole.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ WINDOW = 3
 RANK = 128
 #: Words in more than this share of all cells say little about an item, and count only if it has no rarer ones.
 COMMON = 0.01
-#: So many of an item's rarest words count whatever their share: a leak makes its own words common.
+#: So many of the rarest words of an item, or of each part of a long one, count whatever their share: a leak makes its own words common.
 RAREST = 12
 MIN_COSINE = 0.35
 #: Least length of a passage's projection on an item, as a share of the item's own length: two shared words are no copy.
@@ -36,8 +37,9 @@ COPY_SHARE = 0.7
 REWORDED_SHARE = 0.5
 #: Rare words that stand for an answer which is neither given nor to be read off the last sentence.
 ANSWER_WORDS = 5
-#: Benchmark items handled at a time, which bounds what is sent to every task.
+#: Benchmark items handled at a time, which bounds what is sent to every task; a long one counts once per PART_CHARACTERS.
 ITEMS_PER_PASS = 20_000
+PART_CHARACTERS = 300
 
 _PUNCTUATION = bytes(c for c in range(0x21, 0x7F) if not chr(c).isalnum())
 _WORD = ~member_table(SPACES + _PUNCTUATION + bytes(range(9)) + bytes(range(0x0E, 0x20)) + b"\x7f")
@@ -55,6 +57,12 @@ class _Items:
     answer_given: list[bool]
     vocabulary: np.ndarray
 
+    def parts(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each item's number with the places in the vocabulary of its words, in even parts no longer than a passage."""
+        for k, words in enumerate(self.words):
+            for part in np.array_split(np.searchsorted(self.vocabulary, words), -(-len(words) // (CELL * WINDOW))):
+                yield k, part
+
 
 def _words(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all lower-cased words, and where each text's words begin in them."""
@@ -145,8 +153,8 @@ def _passage_frequencies(docs: DataFrame, items: _Items) -> tuple[np.ndarray, fl
 def _word_weights(items: _Items, counts: np.ndarray, cells: float) -> np.ndarray:
     """Weight of each vocabulary word by its rarity; 0 for common words that no item depends on."""
     kept = counts <= max(COMMON * cells, 50)
-    for words in items.words:
-        own = np.unique(np.searchsorted(items.vocabulary, words))
+    for _, part in items.parts():
+        own = np.unique(part)
         kept[own[np.argsort(counts[own], kind="stable")[:RAREST]]] = True
     return np.where(kept, np.log1p((cells + 2) / (counts + 1)), 0.0)
 
@@ -196,11 +204,10 @@ def _latent_space(docs: DataFrame, items: _Items, weights: np.ndarray, rank: int
         yield array_blocks(total * weights[:, None])
 
     gathered = summed_array(docs.select("text").mapInArrow(sketch, "block int, content binary"), (size, width))
-    matrix = np.zeros((len(items.words), size), np.float32)
-    for row, words in zip(matrix, items.words, strict=True):
-        np.add.at(row, np.searchsorted(items.vocabulary, words), 1)
-    matrix *= weights
-    own = matrix.T @ (matrix @ probe)
+    own = np.zeros((size, width))
+    for _, part in items.parts():
+        np.add.at(own, part, weighted[part].sum(axis=0))
+    own *= weights[:, None]
     gathered += own * (10 * max(np.linalg.norm(gathered), 1.0) / max(np.linalg.norm(own), 1e-9))
     values, vectors = np.linalg.eigh((probe.T @ gathered + gathered.T @ probe) / 2)
     strong = values > max(values.max(), 0) * 1e-9
@@ -238,7 +245,9 @@ class Retriever:
     def __post_init__(self) -> None:
         self._index = HashIndex(self.items.vocabulary)
         self._lengths = np.linalg.norm(self.latent, axis=1)
-        queries = np.stack([self.latent[np.searchsorted(self.items.vocabulary, w)].sum(axis=0) for w in self.items.words])
+        owners, parts = zip(*self.items.parts(), strict=True)
+        self._owners = np.array(owners)
+        queries = np.stack([self.latent[part].sum(axis=0) for part in parts])
         self._queries = _unit(queries)
         self._least = MIN_PROJECTION * np.maximum(np.linalg.norm(queries, axis=1), 1e-6)
         self._hasher = SpanHasher()
@@ -268,19 +277,26 @@ class Retriever:
             projections = vectors @ self._queries.T
             lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
             near = (projections >= self._least) & (projections >= MIN_COSINE * lengths[:, None])
-            for k, item in zip(*np.nonzero(near), strict=True):
+            # Neighbouring passages near one long item are compared with it together.
+            places_near: dict[tuple[int, int, int], tuple[int, int, float]] = {}
+            for k, query in zip(*np.nonzero(near), strict=True):
+                item = int(self._owners[query])
                 text = int(np.searchsorted(first, some[k], "right")) - 1
-                share = self._share(hashes, places, text, int(some[k] - first[text]), int(item))
-                cosine = float(projections[k, item] / lengths[k])
-                if share > best.get((text, int(item)), (0.0, 0.0))[0]:
-                    best[text, int(item)] = (share, cosine)
+                cell = int(some[k] - first[text])
+                key = (text, item, cell // max(1, len(self.items.words[item]) // (4 * CELL)))
+                low, high, cosine = places_near.get(key, (cell, cell, 0.0))
+                places_near[key] = (min(low, cell), max(high, cell), max(cosine, float(projections[k, query] / lengths[k])))
+            for (text, item, _), (low, high, cosine) in places_near.items():
+                share = self._share(hashes, places, text, low, high, item)
+                if share > best.get((text, item), (0.0, 0.0))[0]:
+                    best[text, item] = (share, cosine)
         return [(*pair, *scores) for pair, scores in sorted(best.items())]
 
-    def _share(self, hashes: np.ndarray, places: np.ndarray, text: int, cell: int, item: int) -> float:
-        """Share of the item found near the passage, or 0 if neither it nor the answer suffices."""
+    def _share(self, hashes: np.ndarray, places: np.ndarray, text: int, low: int, high: int, item: int) -> float:
+        """Share of the item found near the passages from cell ``low`` to ``high``, or 0 if neither it nor the answer suffices."""
         words = self.items.words[item]
-        start = places[text] + max(0, cell * CELL - len(words))
-        region = hashes[start : min(places[text + 1], places[text] + (cell + WINDOW) * CELL + len(words))]
+        start = places[text] + max(0, low * CELL - len(words))
+        region = hashes[start : min(places[text + 1], places[text] + (high + WINDOW) * CELL + len(words))]
         share = common_subsequence(words, region) / len(words)
         if share >= COPY_SHARE:
             return share
@@ -297,7 +313,8 @@ def fit_retrievers(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> I
     """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text"), answer.alias("answer"))
-    blocks = -(-items.count() // ITEMS_PER_PASS)
+    parts = items.agg(F.sum(F.greatest(F.lit(1.0), F.length("text") / PART_CHARACTERS))).first()[0] or 0
+    blocks = int(-(-parts // ITEMS_PER_PASS))
     for block in range(blocks):
         own = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
         loaded = _load_items(items.where(own).collect())

@@ -26,3 +26,11 @@ def test_item_in_a_third_of_the_documents(spark):
 def test_item_that_is_every_document(spark):
     item = " ".join(made_up(random.Random(2), 15))
     assert leaks(spark, [item] * 200, [item]) == {(k, 0) for k in range(200)}
+
+
+def test_long_items_word_for_word(spark):
+    rng = random.Random(3)
+    items = [" ".join(made_up(rng, size)) for size in (60, 180, 250, 1_500)]
+    texts = [" ".join([*made_up(rng, 70), item, *made_up(rng, 70)]) for item in items]
+    texts.append(" ".join(items[3].split()[:300]))
+    assert leaks(spark, texts, items) == {(k, k) for k in range(4)}
