@@ -159,13 +159,14 @@ def _word_weights(items: _Items, counts: np.ndarray, cells: float) -> np.ndarray
     return np.where(kept, np.log1p((cells + 2) / (counts + 1)), 0.0)
 
 
-def _set_rare_answers(items: _Items, counts: np.ndarray) -> None:
-    """Let an item's last few rare words be its answer where its last sentence has only common ones."""
+def _set_rare_answers(items: _Items, counts: np.ndarray, cells: float) -> None:
+    """Let an item's last few rare words be its answer where its last sentence is all of it or has only common words."""
     for k, words in enumerate(items.words):
-        shares = counts[np.searchsorted(items.vocabulary, words)]
-        rare = words[shares <= np.median(shares)]
-        if not items.answer_given[k] and not np.isin(items.answers[k], rare).any():
-            items.answers[k] = rare[-ANSWER_WORDS:]
+        if items.answer_given[k]:
+            continue
+        shares, answer = (counts[np.searchsorted(items.vocabulary, part)] for part in (words, items.answers[k]))
+        if len(answer) == len(words) or (answer > max(COMMON * cells, 50)).all():
+            items.answers[k] = words[shares <= np.median(shares)][-ANSWER_WORDS:]
 
 
 def _latent_space(docs: DataFrame, items: _Items, weights: np.ndarray, rank: int) -> np.ndarray:
@@ -309,7 +310,7 @@ def fit_retrievers(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> I
     """A retriever for each block of ``ITEMS_PER_PASS`` benchmark items.
 
     ``benchmark`` has ``item_id`` and ``text``, and may have ``answer``; without one, an
-    item's last sentence stands for it. Items without a word are left out.
+    item's last sentence or, if that does not tell it apart, its last rare words stand for it. Items without a word are left out.
     """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text"), answer.alias("answer"))
@@ -321,7 +322,7 @@ def fit_retrievers(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> I
         if not loaded.ids:
             continue
         counts, cells = _passage_frequencies(docs, loaded)
-        _set_rare_answers(loaded, counts)
+        _set_rare_answers(loaded, counts, cells)
         yield Retriever(loaded, _latent_space(docs, loaded, _word_weights(loaded, counts, cells), rank))
 
 
