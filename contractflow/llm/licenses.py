@@ -1,8 +1,9 @@
 """Licences of files, from their own notices or those of the directories above them.
 
-Lines and short texts are compared with licence templates by the cosine of sparse TF-IDF
-vectors. A text is looked at only around words without which no template can be reached,
-which loses nothing. A file without a notice of its own takes the licence of the nearest
+Lines, short texts and all stretches as long as a template, across line breaks, are compared
+with licence notices by the cosine of sparse TF-IDF vectors. A text is looked at only around
+words without which no notice can be reached, which loses nothing. Long texts are also
+compared with the full licence texts. A file without a notice of its own takes the licence of the nearest
 directory above it that has a licence file, found by joins on paths.
 """
 
@@ -10,6 +11,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
+from importlib.resources import files as package_files
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,8 @@ TEMPLATES = {
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal."],
     "Proprietary": ["All rights reserved."],
 }
+#: Says only that there is no licence, so any licence found beside it counts instead.
+RESERVED = "Proprietary"
 MIN_COSINE = 0.75
 #: Names of files whose licence covers their directory.
 LICENSE_FILE = r"(?i)(^|/)(LICEN[CS]E|COPYING)([.-][^/]*)?$"
@@ -51,12 +56,30 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def _cosine(template: dict[str, float], vector: dict[str, float]) -> float:
+    return sum(value * vector.get(word, 0.0) for word, value in template.items())
+
+
+def _sliding_sums(values: np.ndarray, size: int) -> np.ndarray:
+    sums = np.concatenate(([0.0], np.cumsum(values)))
+    return sums[size:] - sums[:-size]
+
+
+@cache
+def full_texts() -> dict[str, list[str]]:
+    """Words of whole licence texts, by SPDX identifier."""
+    folder = package_files("contractflow.llm") / "license_texts"
+    return {f.name.removesuffix(".txt"): _words(f.read_text("utf-8")) for f in sorted(folder.iterdir(), key=lambda f: f.name)}
+
+
 class TemplateIndex:
     """TF-IDF vectors of the templates, and the words that a near text cannot do without."""
 
     def __init__(self, weights: dict[str, float], templates: dict[str, list[str]] = TEMPLATES) -> None:
         self.weights = weights
         self.vectors = [(name, self._vector(_words(text))) for name, texts in templates.items() for text in texts]
+        self.sizes = [len(_words(text)) for texts in templates.values() for text in texts]
+        self.full = [(name, self._vector(words), len(words)) for name, words in full_texts().items()]
         needed: set[str] = set()
         for _, vector in self.vectors:
             # Without the heaviest words, what is left of a template is too short for the least cosine.
@@ -94,20 +117,45 @@ class TemplateIndex:
         return sorted(lines)
 
     def best(self, text: bytes) -> tuple[str, float] | None:
-        """The template nearest to a line of the text or to a short text as a whole."""
+        """The licence whose notice or full text is nearest to some part of the text."""
         lowered = text.lower()
         lines = self._lines(lowered)
         parts = [_words(lowered[a:b].decode(errors="replace")) for a, b in lines]
         if len(lines) > 1 and len(lowered) < 40 * WHOLE_TEXT_WORDS:
             parts.append(_words(lowered.decode(errors="replace"))[: WHOLE_TEXT_WORDS + 1])
-        best = None
+        found: dict[str, float] = {}
         for words in parts:
             for part in self._sentences(words):
                 vector = self._vector(part)
                 for name, template in self.vectors:
-                    cosine = sum(value * vector.get(word, 0.0) for word, value in template.items())
-                    if cosine >= MIN_COSINE and (best is None or cosine > best[1] + 1e-9):
-                        best = (name, cosine)
+                    found[name] = max(found.get(name, 0.0), _cosine(template, vector))
+        if lines:
+            words = _words(lowered.decode(errors="replace"))
+            for (name, template), size in zip(self.vectors, self.sizes, strict=True):
+                found[name] = max(found.get(name, 0.0), self._nearest_stretch(words, template, size))
+            for name, template, size in self.full:
+                if len(words) >= size // 2:
+                    found[name] = max(found.get(name, 0.0), self._nearest_stretch(words, template, size, 1))
+        near = [(name != RESERVED, round(cosine, 9), name) for name, cosine in found.items() if cosine >= MIN_COSINE]
+        if not near:
+            return None
+        _, cosine, name = max(near, key=lambda n: n[:2])
+        return name, cosine
+
+    def _nearest_stretch(self, words: list[str], template: dict[str, float], size: int, tries: int | None = None) -> float:
+        """Best cosine of ``size`` consecutive words, or of the ``tries`` stretches that share most with the template."""
+        rare = max(self.weights.values(), default=1.0)
+        weights = np.array([self.weights.get(word, rare) for word in words])
+        shared = np.array([template.get(word, 0.0) for word in words]) * weights
+        size = min(size, len(words))
+        dots, squares = (_sliding_sums(x, size) for x in (shared, weights**2))
+        # Repeated words only lengthen a vector, so no cosine is above this bound.
+        bounds = dots / np.sqrt(np.maximum(squares, 1e-12))
+        best = 0.0
+        for first in np.argsort(-(dots if tries else bounds), kind="stable")[:tries].tolist():
+            if bounds[first] < max(MIN_COSINE, best):
+                break
+            best = max(best, _cosine(template, self._vector(words[first : first + size])))
         return best
 
     def _sentences(self, words: list[str]) -> Iterator[list[str]]:
@@ -122,7 +170,7 @@ class TemplateIndex:
 
 def word_weights(files: DataFrame) -> dict[str, float]:
     """Inverse document frequency, over all of ``files``, of the words in the templates."""
-    words = sorted({word for texts in TEMPLATES.values() for text in texts for word in _words(text)})
+    words = sorted({word for texts in TEMPLATES.values() for text in texts for word in _words(text)}.union(*full_texts().values()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, known = np.zeros(len(words) + 1), {word.encode(): k for k, word in enumerate(words)}

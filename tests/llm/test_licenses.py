@@ -1,6 +1,7 @@
 """Licence notices against a full comparison with every template, and inheritance against a walk up the path."""
 
 import re
+import textwrap
 
 from contractflow.llm import licenses
 
@@ -48,3 +49,18 @@ def test_inheritance_equals_a_walk_up(spark):
 
 def test_empty_table(spark):
     assert licenses.file_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_notices_across_lines_and_whole_licence_files():
+    words = {w for texts in licenses.TEMPLATES.values() for t in texts for w in licenses._words(t)}
+    words = words.union(*licenses.full_texts().values())
+    index = licenses.TemplateIndex({w: 1.0 if len(w) < 4 else 4.0 for w in words})
+    code = "\n".join(f"value_{k} = compute_{k}(value_{k - 1})" for k in range(200))
+    mit = " ".join(licenses.full_texts()["MIT"])
+    wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(mit, 70))
+    assert index.best(f"{code}\n{wrapped}\n{code}".encode())[0] == "MIT"
+    for name, text in licenses.full_texts().items():
+        file = "Copyright (c) 2020 A. Body. All rights reserved.\n\n" + textwrap.fill(" ".join(text), 60)
+        found = index.best(file.encode())
+        assert found[0] == name and found[1] > 0.95, (name, found)
+    assert index.best(f"{code}\nAll rights\nreserved.".encode())[0] == "Proprietary"
