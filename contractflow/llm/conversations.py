@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
+from contractflow.session import scratch_dir
+
 SPACES = " \t\n\x0b\x0c\r"
 ENDINGS = ".!?"
 FAULTS = ("blank", "duplicate", "truncated")
@@ -214,7 +216,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def repair_report(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
     """``repairs`` of all conversations with ``repaired_sha256``, the digest of the repaired turns."""
     numbered = numbered_turns(turns)
-    repaired = repairs(numbered, costs)
+    folder = scratch_dir(turns.sparkSession, "conversation-repairs")
+    repairs(numbered, costs).write.parquet(folder)
+    repaired = turns.sparkSession.read.parquet(folder)
     digests = conversation_digests(repaired_turns(numbered, repaired)).withColumnRenamed("sha256", "repaired_sha256")
     nothing = F.lit(sha256().hexdigest())
-    return repaired.join(digests, "conv_id", "left").withColumn("repaired_sha256", F.coalesce("repaired_sha256", nothing))
+    return repaired.drop("edits").join(digests, "conv_id", "left").withColumn("repaired_sha256", F.coalesce("repaired_sha256", nothing))
