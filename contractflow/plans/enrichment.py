@@ -29,17 +29,13 @@ from contractflow.operators import contracts as C
 from contractflow.operators import enrich as E
 from contractflow.operators.asof import DEFAULT_BUCKET_SECONDS
 from contractflow.plans.catalog import RECORD, Tables, accepted_customers, accepted_orders, materialize
-from contractflow.products import CUSTOMER_COLUMNS, ORDER_COLUMNS
+from contractflow.products import CUSTOMER_COLUMNS, ORDER_COLUMNS, InvalidRecord
 from contractflow.session import configure_session, path_exists, scratch_dir
 from contractflow.sources.topics import distinct_records, read_topic
 
 PROFILES = ("job", "boundary")
 
 
-class InvalidRecord(RuntimeError):
-    """Raised by the fail-fast run at the first bad record."""
-
-
 @dataclass(frozen=True)
 class Staged:
     root: str
@@ -83,12 +79,16 @@ def _classified_orders(records: DataFrame, profile: str) -> DataFrame:
     )
 
 
-def _classified_customers(records: DataFrame, profile: str) -> DataFrame:
+def _classified_customers(records: DataFrame, profile: str, customer_rules: bool) -> DataFrame:
     keep = (*RECORD, "timestamp", "value")
     if profile == "job":
         d = C.decode_customers(records, keep)
-        bad = F.col("code").isNotNull()
-        reason = [F.col("code").alias("reason")]
+        why = F.col("code")
+        if customer_rules:
+            d = C.with_customer_rule(d)
+            why = F.coalesce("code", "rule")
+        bad = why.isNotNull()
+        reason = [why.alias("reason")]
     else:
         d = C.check_customers(records, keep)
         bad = F.size("errors") > 0
@@ -113,9 +113,9 @@ def stage_orders(records: DataFrame, out_dir: str, profile: str = "job") -> Stag
     return _write_classified(_classified_orders(records, profile), out_dir)
 
 
-def stage_customers(records: DataFrame, out_dir: str, profile: str = "job") -> Staged:
-    """Decode (and under ``boundary`` check) every customer record once; write both outcomes."""
-    return _write_classified(_classified_customers(records, profile), out_dir)
+def stage_customers(records: DataFrame, out_dir: str, profile: str = "job", customer_rules: bool = False) -> Staged:
+    """Decode (and check, if asked to) every customer record once; write both outcomes."""
+    return _write_classified(_classified_customers(records, profile, customer_rules), out_dir)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -186,6 +186,7 @@ def run_enrichment(
     *,
     mode: str = "batch",
     profile: str = "job",
+    customer_rules: bool = False,
     clock: datetime | str | None = None,
     fail_fast: bool = False,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
@@ -196,9 +197,10 @@ def run_enrichment(
     ``mode="batch"`` returns an :class:`EnrichmentRun` of written paths;
     ``mode="stream"`` starts the streaming job and returns its handle (see
     ``contractflow.streaming.enrichment.start_enrichment``).  ``profile``
-    picks the job's own rules or the boundary contracts (customer rules on).
-    ``fail_fast`` is the strict bounded run: it stops at the first bad
-    record and writes nothing.
+    picks the job's own rules or the boundary contracts (customer rules on);
+    ``customer_rules`` adds the job's customer rules to its own profile.
+    ``fail_fast`` stops at a bad record: the bounded run before it writes
+    anything, the stream once it has written all earlier orders.
     """
     configure_session(spark)
     if clock is None:
@@ -210,7 +212,14 @@ def run_enrichment(
         from contractflow.streaming.enrichment import start_enrichment
 
         return start_enrichment(
-            spark, orders_source, customers_source, output_dir, profile=profile, **stream_options
+            spark,
+            orders_source,
+            customers_source,
+            output_dir,
+            profile=profile,
+            customer_rules=customer_rules,
+            fail_fast=fail_fast,
+            **stream_options,
         )
     if mode != "batch":
         raise ValueError(f"unknown mode {mode!r}; expected 'batch' or 'stream'")
@@ -219,10 +228,10 @@ def run_enrichment(
     if fail_fast:
         _fail_on_first_bad(order_records, customer_records)
     orders = stage_orders(order_records, f"{output_dir}/orders", profile)
-    customers = stage_customers(customer_records, f"{output_dir}/customers", profile)
+    customers = stage_customers(customer_records, f"{output_dir}/customers", profile, customer_rules)
     good_orders = read_or_empty(spark, orders.accepted_path, _ACCEPTED_ORDER_SCHEMA)
     good_customers = read_or_empty(spark, customers.accepted_path, _ACCEPTED_CUSTOMER_SCHEMA)
-    joined = E.arrival_join(good_orders, good_customers, bucket_seconds=bucket_seconds)
+    joined = E.arrival_join(good_orders, good_customers, bucket_seconds=bucket_seconds, version_cols=("tier",))
     enriched_path = f"{output_dir}/enriched"
     E.enriched_rows(joined, clock).write.mode("errorifexists").parquet(enriched_path)
     return EnrichmentRun(orders, customers, enriched_path)
@@ -255,6 +264,11 @@ def enrich_orders_batch(spark: SparkSession, tables_dir: str, clock=None) -> Dat
     return _run_over_tables(spark, tables_dir, "enrich-batch", clock=clock)
 
 
+def enrich_orders_valid_customers(spark: SparkSession, tables_dir: str, clock=None) -> DataFrame:
+    """The enrichment job with its own customer rules on: invalid customer versions are quarantined."""
+    return _run_over_tables(spark, tables_dir, "enrich-valid", customer_rules=True, clock=clock)
+
+
 def enrich_orders_boundary(spark: SparkSession, tables_dir: str, clock=None) -> DataFrame:
     """The enrichment job under the boundary contracts, customer rules on."""
     return _run_over_tables(spark, tables_dir, "enrich-boundary", profile="boundary", clock=clock)

@@ -44,6 +44,10 @@ ORDER_STATUSES = ("CREATED", "PAID", "SHIPPED", "DELIVERED", "CANCELLED")
 # Customer tiers, lowest to highest (case-sensitive).
 CUSTOMER_TIERS = ("BRONZE", "SILVER", "GOLD", "PLATINUM")
 
+class InvalidRecord(RuntimeError):
+    """Raised by a fail-fast run at a bad record."""
+
+
 ORDER_TOPIC = "orders.input"
 CUSTOMER_TOPIC = "customers.input"
 
