@@ -2,7 +2,7 @@
 
 import pytest
 
-from contractflow.plans import governance, topics
+from contractflow.plans import audits, governance, topics
 from helpers import assert_same, duck
 from conftest import tables
 
@@ -15,6 +15,7 @@ CASES = [
     ("routing", governance.route_products, governance.ROUTED_RECORDS_SQL, ["topic", "partition", "offset"]),
     ("sla", governance.sla_report, governance.SLA_REPORT_SQL, ["product"]),
     ("breaches", governance.sla_breach_minutes, governance.SLA_BREACH_MINUTES_SQL, ["product", "minute"]),
+    ("restarts", audits.restart_audit, audits.RESTART_AUDIT_SQL, ["group_id", "run_id"]),
     ("progress", governance.consumer_progress, governance.CONSUMER_PROGRESS_SQL, ["group_id", "partition"]),
 ]
 

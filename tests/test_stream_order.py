@@ -61,7 +61,7 @@ def test_live_run_releases_settled_orders_and_a_drain_the_rest(spark, tmp_path):
 
     def start(**options):
         return start_enrichment(spark, feeds["orders"], feeds["customers"], str(tmp_path / "out"), interval="1 second",
-                                max_wait_seconds=3600, **options)
+                                delay="0 seconds", **options)
 
     def tiers():
         return {r.order.orderId: r.customerTier for r in read_enriched_lines(spark, str(tmp_path / "out/enriched")).collect()}

@@ -51,17 +51,14 @@ def test_latency_windows_count_every_log_row(spark):
 
 
 def test_waiting_stream_equals_batch_when_known(spark):
-    from contractflow.streaming import waiting
-
     cols = ["partition", "offset", F.col("order").cast("string"), "customerTier", "waited"]
-    assert _rows(waiting.enrich_when_known(spark, FOLDER), cols) == _rows(enrichment.enrich_when_known(spark, FOLDER), cols)
+    assert _rows(jobs.enrich_when_known(spark, FOLDER), cols) == _rows(enrichment.enrich_when_known(spark, FOLDER), cols)
 
 
 def test_waiting_stream_holds_orders_across_batches(spark, tmp_path):
     import datetime as dt
 
     from contractflow.sources.topics import BROKER_SCHEMA
-    from contractflow.streaming import waiting
 
     # Made-up records: two orders arrive before their customer, in separate files.
     def rec(value, off, sec, topic):
@@ -77,7 +74,7 @@ def test_waiting_stream_holds_orders_across_batches(spark, tmp_path):
     for orders, customers in batches:
         spark.createDataFrame(orders, BROKER_SCHEMA).coalesce(1).write.mode("append").parquet(str(feeds["orders"]))
         spark.createDataFrame(customers, BROKER_SCHEMA).coalesce(1).write.mode("append").parquet(str(feeds["customers"]))
-    q = waiting.start_waiting_enrichment(spark, str(feeds["orders"]), str(feeds["customers"]), str(tmp_path / "out"),
+    q = jobs.start_waiting_enrichment(spark, str(feeds["orders"]), str(feeds["customers"]), str(tmp_path / "out"),
                                          str(tmp_path / "ckpt"), available_now=True, max_files_per_trigger=1)
     q.awaitTermination()
     got = sorted((r.order.orderId, r.customerTier, r.waited) for r in spark.read.parquet(str(tmp_path / "out")).collect())
