@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from contractflow.llm.blocks import text_blocks
 
 #: Stretches a task remembers before it starts afresh.
-MEMORY = 1_000_000
+MEMORY = 200_000
 _NONE = 1 << 40
 
 
@@ -131,11 +131,6 @@ class BytePairModel:
             return self._word.findall(text.lower())  # such bytes stand for themselves
         return [word for word, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(text))]
 
-    def decode(self, ids: bytes) -> str:
-        """Names of the ids, joined by spaces: such files have no decoder."""
-        return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
-
 def load_model(path: str) -> BytePairModel:
     """Read a tokenizer file."""
     with open(path, encoding="utf-8") as file:
@@ -151,7 +146,7 @@ def encode_documents(docs: DataFrame, model: BytePairModel) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, bytes] = {}
-        for rows, data, offsets in text_blocks(batches, "text"):
+        for rows, data, offsets in text_blocks(batches, "text", max_bytes=1 << 20):
             content = data.tobytes()
             texts = [content[a:b].split() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
             if len(known) > MEMORY:
@@ -167,12 +162,19 @@ def encode_documents(docs: DataFrame, model: BytePairModel) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, model: BytePairModel) -> DataFrame:
-    """``(doc_id, ids, text)`` from ``(doc_id, ids)``."""
+    """``(doc_id, ids, text)`` from ``(doc_id, ids)``.
+
+    The text is the names of the ids, joined by spaces: such files have no decoder.
+    """
+    names = model.names
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([model.decode(ids.as_buffer()) for ids in batch.column(1)], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "text"])
+            for first in range(0, batch.num_rows, 1000):
+                part = batch.slice(first, 1000)
+                ids = (np.frombuffer(row.as_buffer(), "<u4").tolist() for row in part.column(1))
+                texts = pa.array([" ".join(map(names.__getitem__, own)) for own in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, text string")
 
