@@ -48,7 +48,11 @@ BAD_LANES = 1024
 DELAY = "30 seconds"
 #: Within a drain no data moves the watermark: it lags by more than any topic's span.
 DRAIN_DELAY_DAYS = 365_000
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lies on disk, and a micro-batch stores its changes only.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _HELD = T.StructType(
     [
@@ -233,7 +237,8 @@ def start_keyed(
     wait for the next run.
     """
     spark = orders.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
+    for setting in _STATE_SETTINGS.items():
+        spark.conf.set(*setting)
     folder = f"{checkpoint}-closing-marks"
     spark.createDataFrame([], "timestamp timestamp").write.mode("append").parquet(folder)
     marks = spark.readStream.schema("timestamp timestamp").parquet(folder)
