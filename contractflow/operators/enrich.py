@@ -10,6 +10,7 @@ landing copies.  The other joins here are views of the same scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from contractflow.functions import rules as R
 from contractflow.operators.asof import DEFAULT_BUCKET_SECONDS, as_of_latest
 from contractflow.operators.contracts import order_struct
+from contractflow.operators.skew import lookup_join
 from contractflow.products import ORDER_COLUMNS
 
 # Customer attributes carried with each matched version.
@@ -143,15 +145,15 @@ def latest_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_join(orders: DataFrame, latest: DataFrame, clock=None) -> DataFrame:
+def snapshot_join(orders: DataFrame, latest: DataFrame, clock=None, hot: Sequence[str] = ()) -> DataFrame:
     """Orders joined to their customer's final version, whatever the arrival order.
 
     No broadcast hint: AQE broadcasts the current-customers side when its
-    measured size is below the threshold and otherwise keeps a sort-merge
-    join, splitting skewed partitions of a hot customer.
+    measured size is below the threshold and otherwise keeps a shuffle join,
+    in which the orders of ``hot`` customers are spread over several tasks.
     """
     cur = latest.select("customerId", F.col("tier").alias("customerTier"))
-    return orders.join(cur, "customerId", "inner").select(
+    return lookup_join(orders, cur, "customerId", ("partition", "offset"), hot).select(
         "partition",
         "offset",
         order_struct().alias("order"),

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from contractflow.operators import contracts as C
 from contractflow.operators import enrich as E
 from contractflow.operators.asof import DEFAULT_BUCKET_SECONDS
+from contractflow.operators.skew import hot_keys, lookup_join
 from contractflow.plans.catalog import RECORD, Tables, accepted_customers, accepted_orders, materialize
 from contractflow.products import CUSTOMER_COLUMNS, ORDER_COLUMNS, InvalidRecord
 from contractflow.session import configure_session, path_exists, scratch_dir
@@ -314,10 +315,18 @@ def latest_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.latest_customers(accepted_customers(Tables(spark, tables_dir)))
 
 
+def busy_customers(t: Tables) -> list[str]:
+    """Customers with a large share of the order records, from a sample of the record keys.
+
+    Keys are a narrow column, so no payload is read. A key that is no customer id does no harm.
+    """
+    return hot_keys(t.order_topic().select(F.col("key").cast("string").alias("customerId")), "customerId")
+
+
 def enrich_snapshot(spark: SparkSession, tables_dir: str, clock=None) -> DataFrame:
     """Each good order with its customer's final tier, as a current-customers lookup."""
     t = Tables(spark, tables_dir)
-    return E.snapshot_join(accepted_orders(t), E.latest_customers(accepted_customers(t)), clock)
+    return E.snapshot_join(accepted_orders(t), E.latest_customers(accepted_customers(t)), clock, busy_customers(t))
 
 
 def enrich_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,9 +342,8 @@ def as_of_vs_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = E.latest_customers(accepted_customers(t)).select(
         "customerId", F.col("tier").alias("snapshot_tier")
     )
-    both = joined.select(
-        "partition", "offset", "orderId", "customerId", F.col("version.tier").alias("as_of_tier")
-    ).join(latest, "customerId", "left")
+    tiers = joined.select("partition", "offset", "orderId", "customerId", F.col("version.tier").alias("as_of_tier"))
+    both = lookup_join(tiers, latest, "customerId", ("partition", "offset"), busy_customers(t), "left")
     differ = ~F.col("as_of_tier").eqNullSafe(F.col("snapshot_tier"))
     return both.filter(differ).select(
         "partition", "offset", "orderId", "customerId", "as_of_tier", "snapshot_tier"
