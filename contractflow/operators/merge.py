@@ -15,6 +15,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contractflow.session import path_exists, remove_folder
+
+#: Parts of a table kept by ``upsert_latest``. Fixed for the life of a table.
+PARTS = 256
+
 
 def merge_keyed(
     spark: SparkSession,
@@ -52,3 +57,45 @@ def merge_keyed(
     current.write.parquet(f"{out_dir}/current")
     seen.write.parquet(f"{out_dir}/seen")
     return out_dir
+
+
+def upsert_latest(
+    spark: SparkSession,
+    table: str,
+    batch: DataFrame,
+    batch_id: int,
+    *,
+    key: str,
+    order: Sequence[str],
+    parts: int = PARTS,
+) -> None:
+    """Keep the latest row per ``key``, by ``order``, of all batches in the Parquet table at ``table``.
+
+    The table is partitioned by a hash of the key (``part``), and only parts with a key of
+    the batch are read and replaced. Their new rows are first written beside the table, to
+    ``<table>-merged/<batch_id>``. A run that stops while parts are being replaced is mended
+    by repeating the batch, which then starts from those rows. Repeating a finished batch
+    changes nothing, since a row is replaced only by a later one.
+    """
+    merged = f"{table}-merged/{batch_id}"
+    kept = path_exists(spark, f"{merged}/_SUCCESS")
+    if not kept:
+        columns = [c for c in batch.columns if c != key]
+
+        def latest(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("part", key).agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("_row")).select(
+                "part", key, "_row.*"
+            )
+
+        fresh = latest(batch.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts)).cast("int"))).persist()
+        touched = [row["part"] for row in fresh.select("part").distinct().collect()]
+        rows = fresh
+        if path_exists(spark, table):
+            stored = spark.read.schema(fresh.schema).parquet(table)
+            rows = fresh.unionByName(stored.where(F.col("part").isin(touched)))
+        latest(rows.repartition("part")).write.mode("overwrite").parquet(merged)
+        fresh.unpersist()
+    rows = spark.read.parquet(merged).repartition("part")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table)
+    if not kept:
+        remove_folder(spark, merged)

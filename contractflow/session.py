@@ -77,3 +77,9 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written in this run."""
+    hpath, fs = _fs(spark, path)
+    fs.delete(hpath, True)
