@@ -22,7 +22,10 @@ from contractflow.llm.blocks import SpanHasher, text_blocks
 from contractflow.llm.suffixes import suffix_order, words_at
 
 WIDTH = 50
-_ANCHOR = 16
+#: Bytes of an anchor. Shorter ones give longer stretches and less to shuffle, but are shared by more documents.
+_ANCHOR = 12
+#: Compression of what is shuffled; the next levels save under 1% more.
+_LEVEL = 6
 #: Text bytes for one shard; its stretches take about three and a half times as much.
 SHARD_BYTES = 2 << 20
 _PLACE = np.uint64((1 << 28) - 1)
@@ -112,7 +115,7 @@ def _dealt(docs: DataFrame, shards: int) -> DataFrame:
     """Stretches of all documents as ``(shard, content)``: one compressed row per shard and block of texts."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, packer = SpanHasher(), zstandard.ZstdCompressor(3)
+        hasher, packer = SpanHasher(), zstandard.ZstdCompressor(_LEVEL)
         for rows, data, offsets in text_blocks(batches, "text"):
             ids = rows.column(0).to_numpy()
             text, starts, ends, anchors, inner = stretches(data, offsets)
@@ -230,7 +233,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     listed = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(3)
+        packer = zstandard.ZstdCompressor(_LEVEL)
         for rows, data, offsets in text_blocks(batches, "text"):
             packed = [packer.compress(data[a:b].tobytes()) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(packed, pa.binary())], ["doc_id", "packed"])
