@@ -133,20 +133,29 @@ def salvage(data: bytes) -> Iterator[Record]:
         yield Record(gap, len(data) - gap, None, b"")
 
 
+def _compressed(content: bytes) -> bytes:
+    """One gzip member."""
+    packer = zlib.compressobj(3, zlib.DEFLATED, 31)
+    return packer.compress(content) + packer.flush()
+
+
 def write_archives(pages: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write one record per row of ``pages (page_id, url, html)`` to gzip archives in ``folder``.
 
-    A null ``html`` is an empty payload. Of rows with equal payloads of at least
+    A null ``html`` is an empty payload; a null id is written as ``None``. Of rows with equal payloads of at least
     ``MIN_REVISIT_BYTES`` bytes the one with the largest id keeps it and the others refer
-    to it. Spark's text writer stores the members, so files appear only once complete;
-    the zero byte it puts between members is padding that gzip readers skip.
+    to it. Spark's text writer stores the members, so files appear only once complete.
+    It ends every row with a zero byte, which stands for the last byte of the member: the
+    highest of its size, zero below 16 MiB. Larger records are followed by an empty member.
     """
     content = F.coalesce(F.col("html").cast("string"), F.lit(""))
+    # Small pages have no copies to find; their own ids spread them over the join's tasks.
     known = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), content.alias("html")).withColumn(
-        "digest", F.when(F.octet_length("html") >= MIN_REVISIT_BYTES, F.sha1("html"))
+        "digest",
+        F.when(F.octet_length("html") >= MIN_REVISIT_BYTES, F.sha1("html")).otherwise(F.col("page_id").cast("string")),
     )
     owners = (
-        known.where("digest IS NOT NULL")
+        known.where(F.octet_length("html") >= MIN_REVISIT_BYTES)
         .groupBy("digest")
         .agg(F.max("page_id").alias("owner"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
@@ -167,8 +176,8 @@ def write_archives(pages: DataFrame, folder: str, records_per_file: int = RECORD
                     payload if again else None,
                     str(owner) if again else None,
                 )
-                packer = zlib.compressobj(3, zlib.DEFLATED, 31)
-                members.append(packer.compress(record) + packer.flush())
+                member = _compressed(record)
+                members.append((member if not member[-1] else member + _compressed(b""))[:-1])
             yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
 
     joined = known.join(owners, "digest", "left").select("page_id", "url", "html", "owner")
@@ -258,7 +267,7 @@ def _described(record: Record) -> list:
 
 
 def _page(column: str) -> Column:
-    return F.col(column).cast("long")
+    return F.col(column).try_cast("long")
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import random
+import zlib
 
 from contractflow.llm import warc
 
@@ -40,6 +41,27 @@ def test_a_payload_that_holds_a_version_line():
     assert names(outer + inner) == ["<urn:page:9>", "<urn:page:2>"]
 
 
+def members(data):
+    """Contents of gzip members that follow each other without a byte between them."""
+    while data:
+        reader = zlib.decompressobj(31)
+        yield reader.decompress(data)
+        assert reader.eof
+        data = reader.unused_data
+
+
+def test_archives_are_plain_gzip_members(spark, tmp_path):
+    html = ["", "short", "a" * 5000, "b" * (17 << 20), None]
+    rows = [*enumerate(html), (None, "no id")]
+    pages = spark.createDataFrame([(i, None, h) for i, h in rows], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "out"))
+    found = [m for p in (tmp_path / "out").glob("part*") for m in members(p.read_bytes())]
+    assert sorted(len(m) for m in found)[0] == 0 and sum(not m for m in found) == 1
+    assert sum(m.startswith(b"WARC/1.1\r\n") for m in found) == len(rows)
+    lengths = {r.name: r.payload_bytes for r in warc.read_archives(spark, str(tmp_path / "out")).where("valid").collect()}
+    assert lengths == {str(i): len(h or "") for i, h in rows}
+
+
 def test_round_trip(spark, tmp_path):
     long = "<p>ü</p>" * 300
     html = [None, "", "short", "short", long, long, long, "\r\n\r\nWARC/1.1\r\n\r\n", "x" * 1000, "x" * 1000, "y" * 500_000]
