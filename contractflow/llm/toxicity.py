@@ -10,6 +10,7 @@ less than using it as far as the labels bear that out.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -23,12 +24,13 @@ from contractflow.llm.blocks import SpanHasher, member_table, runs, text_blocks
 
 #: About how many documents of each label the model is trained on.
 DOCUMENTS_PER_LABEL = 4_000
-#: Characters of a word beginning: the shortest that is counted, and the longest.
+#: Characters of a word beginning: the shortest that is counted, and the longest besides whole words.
 SHORTEST, LONGEST = 4, 8
-#: A term needs this many different contexts and this multiple of its share in clean documents.
-MIN_CONTEXTS = 15
+#: A term needs this multiple of its share in clean documents, and different contexts in at
+#: least this share of the toxic ones, within the two limits.
 MIN_LIFT = 10.0
-MAX_TERMS = 500
+CONTEXT_SHARE = 0.05
+FEWEST_CONTEXTS, ENOUGH_CONTEXTS = 3, 15
 #: Terms of at least this length are also found with one letter changed, missing, added or swapped.
 FUZZY_LENGTH = 5
 #: Bytes on either side of a match that tell quotation from use.
@@ -40,7 +42,8 @@ THRESHOLD = 0.7
 #: Distinct words a task remembers before it starts afresh.
 MEMORY = 500_000
 
-_LETTER = member_table(bytes(c for c in range(256) if c >= 128 or chr(c).isalpha()))
+#: Digits belong to words, since they stand in for letters.
+_LETTER = member_table(bytes(c for c in range(256) if c >= 128 or chr(c).isalnum()))
 _LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 _QUOTED_BEFORE = re.compile(rb"""(?:["'(]|\xe2\x80[\x98\x9c\x9e]|\xc2\xab)\s*$|\b(?:said|says|called|word|term|quote[ds]?)\b[^.\n]*$""", re.I)
 _QUOTED_AFTER = re.compile(rb"""\s*(?:["')]|\xe2\x80[\x99\x9c\x9d]|\xc2\xbb)""")
@@ -85,9 +88,9 @@ class Lexicon:
             if at < len(text):
                 if text[at] in following:
                     moves.append((following[text[at]], at + 1, edits))
-                if not edits and node:
+                if not edits:
                     moves.append((node, at + 1, 1))
-            if not edits and at:
+            if not edits:
                 for letter, child in following.items():
                     moves.append((child, at, 1))
                     if at < len(text) and letter != text[at]:
@@ -115,13 +118,22 @@ class Matcher:
         self.lexicon = lexicon
         self._hasher = SpanHasher()
         self._known: dict[int, int] = {}
-        # With one edit after the first letter, a match starts like a term.
-        self._first = {word[0] for word in lexicon.words}
+        # One edit leaves either a term's first two letters or its fourth and fifth as they are.
+        self._heads = {word[:2] for word in lexicon.words}
+        self._middles = {word[3:5] for word in lexicon.words if len(word) >= FUZZY_LENGTH}
+
+    def _match(self, word: str) -> tuple[int, int] | None:
+        text = word + "$"
+        if text[:2] in self._heads or not self._middles.isdisjoint((text[2:4], text[3:5], text[4:6])):
+            return self.lexicon.match(word)
+        return None
 
     def _code(self, word: bytes) -> int:
-        """Twice the term plus the edits, or -1."""
+        """Twice the term plus the edits, or -1. Digits before a word count as letters only if that helps."""
         text = word.decode(errors="replace").lower()
-        found = self.lexicon.match(text) if text[0] in self._first else None
+        found = self._match(text)
+        if found is None and text[0].isdigit():
+            found = self._match(text.lstrip("0123456789"))
         return -1 if found is None else 2 * found[0] + found[1]
 
     def hits(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
@@ -159,8 +171,8 @@ class ToxicityModel:
     base: float
 
 
-def _word_beginnings(docs: DataFrame) -> DataFrame:
-    """``(beginning, context, toxic)`` for every word of ``(text, toxic)``, without repeats in a document."""
+def _words_in_context(docs: DataFrame) -> DataFrame:
+    """``(word, context, toxic)`` for every word of ``(text, toxic)``, without repeats in a document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches, "text"):
@@ -170,16 +182,16 @@ def _word_beginnings(docs: DataFrame) -> DataFrame:
             labels: list[int] = []
             for k, label in enumerate(toxic):
                 words = re.findall(r"[^\W\d_]+", data[offsets[k] : offsets[k + 1]].tobytes().decode(errors="replace").lower())
-                pairs = {(w + "$")[:LONGEST]: hash_pair(a, w) for a, w in zip(["", *words][: len(words)], words, strict=True)}
+                pairs = {w + "$": hash_pair(a, w) for a, w in zip(["", *words][: len(words)], words, strict=True)}
                 keys += pairs
                 contexts += pairs.values()
                 labels += [label] * len(pairs)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, pa.string()), pa.array(contexts, pa.int64()), pa.array(labels, pa.int32())],
-                ["beginning", "context", "toxic"],
+                ["word", "context", "toxic"],
             )
 
-    return docs.mapInArrow(cut, "beginning string, context long, toxic int")
+    return docs.mapInArrow(cut, "word string, context long, toxic int")
 
 
 def hash_pair(before: str, word: str) -> int:
@@ -196,29 +208,36 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     Contexts are counted once, however many copies of a document there are. Of beginnings
     that nest, the shortest is kept unless a longer one covers nearly all its contexts.
     """
-    words = _word_beginnings(labelled).distinct().persist()
+    words = _words_in_context(labelled).distinct().persist()
     sizes = {row["toxic"]: row["count"] for row in words.groupBy("toxic").count().collect()}
     ratio = sizes.get(1, 0) / max(1, sizes.get(0, 0))
-    size = F.explode(F.sequence(F.lit(SHORTEST), F.greatest(F.lit(SHORTEST), F.length("beginning"))))
+    documents = labelled.where("toxic = 1").count()
+    fewest = min(ENOUGH_CONTEXTS, max(FEWEST_CONTEXTS, round(CONTEXT_SHARE * documents)))
+    length = F.length("word")
+    lengths = F.array_distinct(
+        F.concat(F.sequence(F.lit(SHORTEST), F.greatest(F.lit(SHORTEST), F.least(length, F.lit(LONGEST)))), F.array(length))
+    )
+    # The terms come from a sample of bounded size, and so does their number.
     counted = (
-        words.groupBy("beginning")
+        words.groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-        .withColumn("size", size)
-        .groupBy(F.substring("beginning", 1, F.col("size")).alias("term"))
+        .withColumn("size", F.explode(lengths))
+        .groupBy(F.substring("word", F.lit(1), F.col("size")).alias("term"))
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") >= MIN_CONTEXTS) & (F.col("toxic") >= MIN_LIFT * ratio * (F.col("clean") + 1)))
-        .orderBy(F.desc("toxic"), F.length("term"), "term")
-        .limit(MAX_TERMS)
+        .where((F.col("toxic") >= fewest) & (F.col("toxic") >= MIN_LIFT * ratio * (F.col("clean") + 1)))
+        .where(F.length("term") >= SHORTEST)
     )
-    rows = {row["term"]: row["toxic"] for row in counted.collect() if len(row["term"]) >= SHORTEST}
+    rows = {row["term"]: row["toxic"] for row in counted.collect()}
     words.unpersist()
-    chosen: list[str] = []
+    ordered = sorted(rows)
+    chosen: set[str] = set()
     for term in sorted(rows, key=lambda t: (len(t), t)):
-        if any(term.startswith(c) for c in chosen):
+        if any(term[:size] in chosen for size in range(SHORTEST, len(term))):
             continue
-        longer = [t for t in rows if t.startswith(term) and rows[t] >= 0.9 * rows[term]]
-        chosen.append(max(longer, key=len))
-    return Lexicon(sorted(set(chosen)))
+        longer = ordered[bisect_left(ordered, term) : bisect_left(ordered, term + chr(0x10FFFF))]
+        best = max((t for t in longer if rows[t] >= 0.9 * rows[term]), key=len)
+        chosen.add(best)
+    return Lexicon(sorted(chosen))
 
 
 def train(labelled: DataFrame) -> ToxicityModel:
@@ -248,8 +267,10 @@ def train(labelled: DataFrame) -> ToxicityModel:
 
     weights = np.zeros((max(1, len(lexicon.words)), kinds))
     for kind in range(kinds):
-        # A rare kind of match of one term leans on how all terms fare with it.
-        shared = log_odds([t * kinds + kind for t in range(len(lexicon.words))], 0.5)
+        # A rare kind of match of one term leans on how all terms fare with it, or all that
+        # outweigh the prior when used plainly, if there are any.
+        strong = np.flatnonzero(weights[: len(lexicon.words), 0] > -PRIOR).tolist()
+        shared = log_odds([t * kinds + kind for t in strong or range(len(lexicon.words))], 0.5)
         for term in range(len(lexicon.words)):
             own = sum(counts.get((term * kinds + kind, label), 0) for label in (0, 1))
             trust = own / (own + 5)
