@@ -3,8 +3,8 @@
 Every window of ``WIDTH`` bytes has an anchor: the short string in it with the smallest
 hash. Consecutive windows with the same anchor form a stretch, and stretches are dealt to
 shards by their anchor, so equal windows of any two documents meet in one shard. There,
-whole copies of a stretch are settled first; what differs goes through a suffix sort that
-brings equal windows together. A window is removed if a document with a smaller id has it.
+whole copies of a stretch are settled first. Of what differs, the windows whose hash several
+documents have go through a suffix sort that brings equal ones together. A window is removed if a document with a smaller id has it.
 """
 
 from __future__ import annotations
@@ -28,9 +28,13 @@ _ANCHOR = 12
 _LEVEL = 6
 #: Text bytes for one shard; its stretches take about three and a half times as much.
 SHARD_BYTES = 2 << 20
+#: Where the eight-byte words start that together cover a window.
+_WORDS = (0, 8, 16, 24, 32, 40, WIDTH - 8)
 _PLACE = np.uint64((1 << 28) - 1)
 _STRETCH = np.dtype([("doc", "<i8"), ("start", "<i8"), ("anchor", "<u1"), ("size", "<u1")])
 _REMOVED = np.dtype([("doc", "<i8"), ("start", "<i8"), ("end", "<i8")])
+#: Shared by all shards of a worker, since its tables take long to fill.
+_HASHER = SpanHasher()
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -86,6 +90,38 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, gap: int =
     return result
 
 
+def _word_hashes(text: np.ndarray, starts: np.ndarray, shifts: tuple[int, ...]) -> np.ndarray:
+    """Hashes of the bytes that the eight-byte words at these shifts from each start cover."""
+    result = np.zeros(len(starts), np.uint64)
+    for shift in shifts if len(starts) else ():
+        result ^= words_at(text, shift, len(text) - shift - 7)[starts]
+        result *= np.uint64(0x9E3779B97F4A7C15)
+        result ^= result >> np.uint64(32)
+    return result
+
+
+def shared_spans(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, size and document of spans that hold every window which several documents may have.
+
+    Windows are told apart by a hash, so a span can also hold windows of one document only.
+    """
+    counts = sizes - WIDTH + 1
+    windows = np.arange(int(counts.sum())) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+    owner = np.repeat(np.arange(len(starts)), counts)
+    hashes = _word_hashes(text, windows, _WORDS)
+    order = np.argsort(hashes)
+    hashes, ids = hashes[order], docs[owner[order]]
+    heads = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
+    several = np.minimum.reduceat(ids, heads) < np.maximum.reduceat(ids, heads)
+    shared = np.sort(order[np.repeat(several, np.diff(np.append(heads, len(order))))])
+    windows, owner = windows[shared], owner[shared]
+    # Windows of one stretch that follow each other make one span.
+    breaks = np.flatnonzero((np.diff(windows) != 1) | (np.diff(owner) != 0)) + 1
+    firsts = np.concatenate(([0], breaks))[: len(windows)]
+    lasts = np.append(breaks, len(windows))[: len(firsts)] - 1
+    return windows[firsts], windows[lasts] - windows[firsts] + WIDTH, docs[owner[firsts]]
+
+
 def repeated_windows(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end (in ``text``) of runs of windows that a document with a smaller id has too."""
     # Zero separates stretches. UTF-8 never uses byte 255, so the text's own bytes can move up by one.
@@ -97,7 +133,7 @@ def repeated_windows(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, do
     order = order[inner[order] + WIDTH <= sizes[owner[order]]]
     padded = np.concatenate((joined, np.zeros(WIDTH, np.uint8)))
     same = np.ones(max(0, len(order) - 1), bool)
-    for shift in (0, 8, 16, 24, 32, 40, WIDTH - 8):
+    for shift in _WORDS:
         words = words_at(padded, shift, len(joined))[order]
         same &= words[1:] == words[:-1]
     heads = np.flatnonzero(np.concatenate(([True], ~same)))[: len(order)]
@@ -163,12 +199,12 @@ def _from_planes(raw: np.ndarray, rows: int) -> np.ndarray:
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Hashes of many spans, some megabytes at a time."""
-    hasher, result = SpanHasher(), np.zeros(len(starts), np.uint64)
-    cuts = np.searchsorted(np.cumsum(sizes), np.arange(0, int(sizes.sum()) + (2 << 20), 2 << 20), "right")
+    """Hashes of many spans, a megabyte at a time."""
+    result = np.zeros(len(starts), np.uint64)
+    cuts = np.searchsorted(np.cumsum(sizes), np.arange(0, int(sizes.sum()) + (1 << 20), 1 << 20), "right")
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         ends = np.cumsum(sizes[a:b])
-        result[a:b] = hasher(_gather(data, starts[a:b], sizes[a:b]), ends - sizes[a:b], ends)
+        result[a:b] = _HASHER(_gather(data, starts[a:b], sizes[a:b]), ends - sizes[a:b], ends)
     return result
 
 
@@ -187,7 +223,7 @@ def _compared(shard: pa.Table) -> pa.Table:
     data = np.concatenate(texts)
     starts = np.cumsum(sizes) - sizes
     # Only the anchors' places travel; their bytes are in the stretches.
-    anchors = _hashes(data, starts + inner, np.full(len(starts), _ANCHOR))
+    anchors = _word_hashes(data, starts + inner, (0, _ANCHOR - 8))
 
     def several(some: np.ndarray) -> np.ndarray:
         """Those of ``some`` stretches whose anchor more than one document has."""
@@ -205,8 +241,9 @@ def _compared(shard: pa.Table) -> pa.Table:
     whole["doc"], whole["start"], whole["end"] = docs[settled], places[settled], places[settled] + sizes[settled]
     own = several(own[~copied])
     result = [*removed, whole]
-    if len(own):
-        first, last = repeated_windows(data, starts[own], sizes[own], docs[own])
+    spans = shared_spans(data, starts[own], sizes[own], docs[own]) if len(own) else (own,)
+    if len(spans[0]):
+        first, last = repeated_windows(data, *spans)
         stretch = own[np.searchsorted(starts[own], first, "right") - 1]
         partly = np.zeros(len(first), _REMOVED)
         partly["doc"], partly["start"] = docs[stretch], places[stretch] + first - starts[stretch]

@@ -61,3 +61,16 @@ def test_removed_bytes_equal_brute_force(spark):
         else:
             assert (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) == expected[row.doc_id], row.doc_id
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_only_windows_of_several_documents_are_sorted():
+    rng = np.random.default_rng(4)
+    texts = [rng.integers(97, 123, 80, np.uint8) for _ in range(300)]
+    texts[7][5:60] = texts[250][5:60]
+    texts[7][[4, 60]] = 0  # the texts differ on both sides of the passage
+    data, sizes = np.concatenate(texts), np.full(300, 80)
+    starts, docs = np.arange(300) * 80, np.arange(300)
+    spans = repeats.shared_spans(data, starts, sizes, docs)
+    assert [x.tolist() for x in spans] == [[7 * 80 + 5, 250 * 80 + 5], [55, 55], [7, 250]]
+    assert [x.tolist() for x in repeats.repeated_windows(data, *spans)] == [[250 * 80 + 5], [250 * 80 + 60]]
+    assert all(len(x) == 0 for x in repeats.shared_spans(data, starts[:7], sizes[:7], docs[:7]))
