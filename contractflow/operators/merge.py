@@ -39,23 +39,28 @@ def merge_keyed(
     columns) to one row per key; it must be associative.
     """
     rid = list(record_id)
-    batch_ids = batch.dropDuplicates(rid)
+    fresh = batch.dropDuplicates(rid)
+    if previous is not None:
+        old_current = spark.read.parquet(f"{previous}/current")
+        old_seen = spark.read.parquet(f"{previous}/seen")
+        fresh = fresh.join(old_seen, rid, "left_anti")
+    # Several steps below read the new records, which may be costly to derive.
+    fresh.write.parquet(f"{out_dir}/fresh")
+    fresh = spark.read.schema(fresh.schema).parquet(f"{out_dir}/fresh")
+    seen = fresh.select(*rid)
     if previous is None:
-        fresh = batch_ids
         current = summarize(fresh)
-        seen = fresh.select(*rid)
     else:
-        old_current = spark.read.parquet(f"{previous}/current")
-        old_seen = spark.read.parquet(f"{previous}/seen")
-        fresh = batch_ids.join(old_seen, rid, "left_anti")
-        new_rows = summarize(fresh)
-        touched = new_rows.select(key)
-        kept = old_current.join(touched, key, "left_anti")
-        recombined = combine(old_current.join(touched, key, "left_semi").unionByName(new_rows))
-        current = kept.unionByName(recombined)
-        seen = old_seen.unionByName(fresh.select(*rid))
+        seen = old_seen.unionByName(seen)
+        current = old_current
+        if not fresh.isEmpty():
+            new_rows = summarize(fresh)
+            touched = new_rows.select(key)
+            kept = old_current.join(touched, key, "left_anti")
+            current = kept.unionByName(combine(old_current.join(touched, key, "left_semi").unionByName(new_rows)))
     current.write.parquet(f"{out_dir}/current")
     seen.write.parquet(f"{out_dir}/seen")
+    remove_folder(spark, f"{out_dir}/fresh")
     return out_dir
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from contractflow.plans import changelog
 from conftest import tables
@@ -109,3 +110,20 @@ def test_status_transitions_match_pairwise_replay(spark):
             expected[key] = (n + 1, ids | {a.orderId})
     got = {(r.from_status, r.to_status): (r.records, r.orders) for r in changelog.order_status_transitions(spark, folder).collect()}
     assert got == {k: (n, len(ids)) for k, (n, ids) in expected.items()}
+
+
+def test_a_first_merge_derives_its_records_once(spark, tmp_path):
+    derived = spark.sparkContext.accumulator(0)
+
+    def good(order_id):
+        derived.add(1)
+        return True
+
+    rows = spark.range(20).selectExpr(
+        "CAST(id % 7 AS STRING) AS orderId", "'c' AS customerId", "1.0D AS amount", "'USD' AS currency", "'PAID' AS status",
+        "timestamp_seconds(id) AS createdAt", "timestamp_seconds(id) AS timestamp", "0 AS partition", "id AS offset",
+    ).where(F.udf(good, "boolean")("orderId"))
+    first = changelog.merge_order_status(spark, None, rows, str(tmp_path / "v1"))
+    assert derived.value == 20
+    second = changelog.merge_order_status(spark, first, rows, str(tmp_path / "v2"))
+    assert sorted(changelog.read_order_status(spark, second).collect()) == sorted(changelog.read_order_status(spark, first).collect())
