@@ -79,3 +79,21 @@ def test_live_run_releases_settled_orders_and_a_drain_the_rest(spark, tmp_path):
     assert tiers() == {"o-1": "GOLD", "o-2": "PLATINUM"}
     start(available_now=True).await_termination()
     assert read_enriched_lines(spark, str(tmp_path / "out/enriched")).count() == 2
+
+
+def test_state_keys_do_not_grow_with_customers(spark, tmp_path):
+    # Made-up records: one version and one order for each of 3000 customers.
+    stamp = "2026-03-01T00:00:00"
+    ids = [f"c-{i}" for i in range(3000)]
+    order = {"amount": 1.0, "currency": "USD", "status": "PAID", "createdAt": f"{stamp}Z"}
+    customer = {"name": "n", "email": "a@b.io", "tier": "GOLD", "createdAt": f"{stamp}Z"}
+    rows = {"orders": [dict(order, orderId=i, customerId=i) for i in ids], "customers": [dict(customer, customerId=i) for i in ids]}
+    for name, values in rows.items():
+        records_df(spark, [record(v, offset=n, ts=stamp) for n, v in enumerate(values)]).write.parquet(str(tmp_path / name))
+    run = jobs.start_waiting_enrichment(spark, str(tmp_path / "orders"), str(tmp_path / "customers"), str(tmp_path / "out"),
+                                        str(tmp_path / "checkpoint"), available_now=True)
+    run.query.awaitTermination()
+    held = [o["numRowsTotal"] for p in run.recentProgress for o in p["stateOperators"] if o["operatorName"].startswith("transformWithState")]
+    assert 0 < max(held) < len(ids)
+    run.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).where("customerTier = 'GOLD' AND NOT waited").count() == len(ids)
