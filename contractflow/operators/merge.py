@@ -36,31 +36,33 @@ def merge_keyed(
 
     ``summarize(records)`` reduces records to one row per key.
     ``combine(rows)`` reduces the union of old rows and new summaries (same
-    columns) to one row per key; it must be associative.
+    columns) to one row per key; it must be associative. ``batch`` is read more than once, so
+    rows that are costly to derive should be stored first.
     """
     rid = list(record_id)
-    fresh = batch.dropDuplicates(rid)
-    if previous is not None:
-        old_current = spark.read.parquet(f"{previous}/current")
-        old_seen = spark.read.parquet(f"{previous}/seen")
-        fresh = fresh.join(old_seen, rid, "left_anti")
-    # Several steps below read the new records, which may be costly to derive.
-    fresh.write.parquet(f"{out_dir}/fresh")
-    fresh = spark.read.schema(fresh.schema).parquet(f"{out_dir}/fresh")
-    seen = fresh.select(*rid)
     if previous is None:
-        current = summarize(fresh)
+        # Dealt by key, the records are both deduplicated and summarized where they lie.
+        fresh = batch.repartition(key).dropDuplicates([key, *rid]).persist()
+        seen, current = fresh.select(*rid), summarize(fresh)
     else:
-        seen = old_seen.unionByName(seen)
-        current = old_current
-        if not fresh.isEmpty():
-            new_rows = summarize(fresh)
+        ids = batch.select(*rid).distinct()
+        old_current = spark.read.parquet(f"{previous}/current")
+        old_seen = spark.read.parquet(f"{previous}/seen")
+        # Whole records are moved only if some are new.
+        ids.join(old_seen, rid, "left_anti").write.parquet(f"{out_dir}/fresh")
+        ids = spark.read.schema(ids.schema).parquet(f"{out_dir}/fresh")
+        seen, current = old_seen.unionByName(ids), old_current
+        if not ids.isEmpty():
+            new_rows = summarize(batch.join(ids, rid, "left_semi").dropDuplicates(rid))
             touched = new_rows.select(key)
             kept = old_current.join(touched, key, "left_anti")
             current = kept.unionByName(combine(old_current.join(touched, key, "left_semi").unionByName(new_rows)))
     current.write.parquet(f"{out_dir}/current")
     seen.write.parquet(f"{out_dir}/seen")
-    remove_folder(spark, f"{out_dir}/fresh")
+    if previous is None:
+        fresh.unpersist()
+    else:
+        remove_folder(spark, f"{out_dir}/fresh")
     return out_dir
 
 

@@ -140,6 +140,11 @@ def read_order_status(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def order_status_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Good order records upserted into a current-orders table keyed by orderId.
 
@@ -217,6 +222,7 @@ def merge_enriched_orders(spark: SparkSession, tables_dir: str, clock=None) -> D
         clock_column(clock).alias("enrichedAt"),
     )
     root = scratch_dir(spark, "enriched-merge")
+    rows = _stored(rows, f"{root}/rows")
     first = merge_enriched(spark, None, rows, f"{root}/v1")
     second = merge_enriched(spark, first, rows, f"{root}/v2")
     cur = spark.read.parquet(f"{second}/current")

@@ -127,3 +127,15 @@ def test_a_first_merge_derives_its_records_once(spark, tmp_path):
     assert derived.value == 20
     second = changelog.merge_order_status(spark, first, rows, str(tmp_path / "v2"))
     assert sorted(changelog.read_order_status(spark, second).collect()) == sorted(changelog.read_order_status(spark, first).collect())
+
+
+def test_merging_again_reads_only_record_coordinates(spark, tmp_path):
+    # Made-up records.
+    stamp = dt.datetime(2026, 3, 1)
+    rows = [(f"o{i % 3}", 0, i, stamp, "c", 1.0, "USD", "PAID", stamp) for i in range(9)]
+    names = ["orderId", "partition", "offset", "timestamp", "customerId", "amount", "currency", "status", "createdAt"]
+    records = spark.createDataFrame(rows, names)
+    first = changelog.merge_order_status(spark, None, records, str(tmp_path / "v1"))
+    unread = records.withColumn("status", F.when(F.col("offset") >= 0, F.raise_error(F.lit("read")).cast("string")))
+    second = changelog.merge_order_status(spark, first, unread, str(tmp_path / "v2"))
+    assert sorted(changelog.read_order_status(spark, second).collect()) == sorted(changelog.read_order_status(spark, first).collect())
