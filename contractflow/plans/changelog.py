@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from contractflow.functions import rules as R
 from contractflow.operators.merge import merge_keyed
 from contractflow.operators.sequence import sequence_within_key
-from contractflow.plans.catalog import Tables, accepted_customers, accepted_orders
+from contractflow.plans.catalog import RECORD, Tables, accepted_customers, accepted_orders
 from contractflow.plans.enrichment import arrival_joined
+from contractflow.operators import contracts as C
 from contractflow.operators.contracts import order_struct
 from contractflow.operators.enrich import clock_column
 from contractflow.session import scratch_dir
@@ -153,7 +154,8 @@ def order_status_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     root = scratch_dir(spark, "order-status")
-    good = accepted_orders(t)
+    # Landing copies stay in: the merge counts each record once.
+    good = _stored(C.good_orders(t.order_topic(), (*RECORD, "timestamp")), f"{root}/records")
     first = merge_order_status(spark, None, good, f"{root}/v1")
     second = merge_order_status(spark, first, good, f"{root}/v2")
     return read_order_status(spark, second)

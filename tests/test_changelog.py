@@ -139,3 +139,15 @@ def test_merging_again_reads_only_record_coordinates(spark, tmp_path):
     unread = records.withColumn("status", F.when(F.col("offset") >= 0, F.raise_error(F.lit("read")).cast("string")))
     second = changelog.merge_order_status(spark, first, unread, str(tmp_path / "v2"))
     assert sorted(changelog.read_order_status(spark, second).collect()) == sorted(changelog.read_order_status(spark, first).collect())
+
+
+def test_current_orders_decode_the_topic_once(spark, monkeypatch):
+    plans, merge = [], changelog.merge_order_status
+
+    def recorded(session, previous, records, out_dir):
+        plans.append(records._jdf.queryExecution().toString().lower())
+        return merge(session, previous, records, out_dir)
+
+    monkeypatch.setattr(changelog, "merge_order_status", recorded)
+    changelog.order_status_latest(spark, tables("0.001"))
+    assert len(plans) == 2 and not any("parse_json" in plan for plan in plans)
