@@ -164,21 +164,19 @@ def order_status_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order's statuses in arrival order, with first/last times and distinct customers."""
     t = Tables(spark, tables_dir)
-    rows = accepted_orders(t).groupBy("orderId").agg(
-        F.array_sort(F.collect_list(F.struct(*ARRIVAL, "status"))).alias("_s"),
-        F.min("timestamp").alias("first_ts"),
-        F.max("timestamp").alias("last_ts"),
-        F.count_distinct("customerId").alias("customer_ids"),
+    records = C.good_orders(t.order_topic(), (*RECORD, "timestamp")).select("orderId", *ARRIVAL, "status", "customerId")
+    # Records meet once, by order id. Landing copies are equal in all columns, so the set holds each record once.
+    rows = records.repartition("orderId").groupBy("orderId").agg(
+        F.array_sort(F.collect_set(F.struct(*ARRIVAL, "status", "customerId"))).alias("_s")
     )
-    statuses = F.transform("_s", lambda s: s["status"])
     return rows.select(
         "orderId",
-        statuses.alias("statuses"),
+        F.col("_s.status").alias("statuses"),
         F.size("_s").cast("bigint").alias("records"),
-        "first_ts",
-        "last_ts",
-        F.element_at(statuses, -1).alias("final_status"),
-        F.col("customer_ids").cast("bigint").alias("customer_ids"),
+        F.element_at("_s", 1)["timestamp"].alias("first_ts"),
+        F.element_at("_s", -1)["timestamp"].alias("last_ts"),
+        F.element_at("_s", -1)["status"].alias("final_status"),
+        F.size(F.array_distinct("_s.customerId")).cast("bigint").alias("customer_ids"),
     )
 
 

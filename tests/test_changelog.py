@@ -151,3 +151,8 @@ def test_current_orders_decode_the_topic_once(spark, monkeypatch):
     monkeypatch.setattr(changelog, "merge_order_status", recorded)
     changelog.order_status_latest(spark, tables("0.001"))
     assert len(plans) == 2 and not any("parse_json" in plan for plan in plans)
+
+
+def test_timelines_shuffle_records_by_order_id_once(spark):
+    plan = changelog.order_timelines(spark, tables("0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(orderId") == 1
