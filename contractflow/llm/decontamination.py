@@ -40,6 +40,8 @@ ANSWER_WORDS = 5
 #: Benchmark items handled at a time, which bounds what is sent to every task; a long one counts once per PART_CHARACTERS.
 ITEMS_PER_PASS = 20_000
 PART_CHARACTERS = 300
+#: Texts searched at once. Their arrays take many times this size.
+BLOCK_BYTES = 1 << 20
 
 _PUNCTUATION = bytes(c for c in range(0x21, 0x7F) if not chr(c).isalnum())
 _WORD = ~member_table(SPACES + _PUNCTUATION + bytes(range(9)) + bytes(range(0x0E, 0x20)) + b"\x7f")
@@ -133,7 +135,7 @@ def _passage_frequencies(docs: DataFrame, items: _Items) -> tuple[np.ndarray, fl
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, totals = SpanHasher(), np.zeros(size + 1)
-        for _, data, offsets in text_blocks(batches, "text"):
+        for _, data, offsets in text_blocks(batches, "text", BLOCK_BYTES):
             hashes, places = _words(data, offsets, hasher)
             first, cells = _cells(places)
             found = index.find(hashes)
@@ -183,7 +185,7 @@ def _latent_space(docs: DataFrame, items: _Items, weights: np.ndarray, rank: int
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, total = SpanHasher(), np.zeros((size, width))
-        for _, data, offsets in text_blocks(batches, "text"):
+        for _, data, offsets in text_blocks(batches, "text", BLOCK_BYTES):
             hashes, places = _words(data, offsets, hasher)
             first, cells = _cells(places)
             found = index.find(hashes)
@@ -339,7 +341,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for retriever in fit_retrievers(docs, benchmark):
 
         def find(batches: Iterator[pa.RecordBatch], retriever: Retriever = retriever) -> Iterator[pa.RecordBatch]:
-            for rows, data, offsets in text_blocks(batches, "text"):
+            for rows, data, offsets in text_blocks(batches, "text", BLOCK_BYTES):
                 if found := retriever.search(data, offsets):
                     texts, items, shares, cosines = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays(
@@ -362,7 +364,7 @@ def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for retriever in fit_retrievers(docs.select(F.col("text").cast("string")), benchmark):
 
         def clean(batches: Iterator[pa.RecordBatch], retriever: Retriever = retriever) -> Iterator[pa.RecordBatch]:
-            for rows, data, offsets in text_blocks(batches, "text"):
+            for rows, data, offsets in text_blocks(batches, "text", BLOCK_BYTES):
                 keep = np.ones(rows.num_rows, bool)
                 keep[[text for text, *_ in retriever.search(data, offsets)]] = False
                 yield rows.filter(pa.array(keep))

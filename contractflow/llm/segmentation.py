@@ -403,6 +403,26 @@ _ALTERNATIVES = pa.list_(
 )
 
 
+def encoded_batches(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
+    """Encode batches of ``doc_id, text``. A block's arrays take many times its size, so blocks are small."""
+    for rows, data, offsets in text_blocks(batches, "text", max_bytes=1 << 20):
+        ids, cuts, scores, others, restored = encoder.encode(data, offsets)
+        listed = [
+            [{"score": s, "edits": [{"at": a, "removed": r, "ids": i} for a, r, i in edits]} for s, edits in other]
+            for other in others
+        ]
+        yield pa.RecordBatch.from_arrays(
+            [
+                rows.column(0),
+                pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(ids)),
+                pa.array(scores),
+                pa.array(listed, _ALTERNATIVES),
+                pa.array(restored),
+            ],
+            ["doc_id", "ids", "score", "alternatives", "restored"],
+        )
+
+
 def encode_documents(docs: DataFrame, model: PieceModel, n: int = N_BEST) -> DataFrame:
     """``(doc_id, ids, score, alternatives, restored)`` for every row.
 
@@ -413,23 +433,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, n: int = N_BEST) -> Dat
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model, n)
-        for rows, data, offsets in text_blocks(batches, "text"):
-            ids, cuts, scores, others, restored = encoder.encode(data, offsets)
-            listed = [
-                [{"score": s, "edits": [{"at": a, "removed": r, "ids": i} for a, r, i in edits]} for s, edits in other]
-                for other in others
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    rows.column(0),
-                    pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(ids)),
-                    pa.array(scores),
-                    pa.array(listed, _ALTERNATIVES),
-                    pa.array(restored),
-                ],
-                ["doc_id", "ids", "score", "alternatives", "restored"],
-            )
+        return encoded_batches(batches, Encoder(model, n))
 
     text = F.col("text").cast("string")
     if model.prefix:

@@ -3,8 +3,10 @@
 import itertools
 import random
 import struct
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -101,3 +103,15 @@ def test_documents_round_trip(spark):
     assert rows[0].ids == rows[1].ids == [] and rows[4].ids == rows[5].ids
     assert {r.doc_id: r.text for r in sp.decode_documents(encoded, model).collect()} == {i: t or "" for i, t in enumerate(texts)}
     assert sp.encode_documents(docs.limit(0), model).count() == 0
+
+
+def test_memory_does_not_grow_with_the_batch():
+    encoder = sp.Encoder(sp.default_model())
+    texts = [" plain text, twice." * 500] * 800
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(rows.num_rows for rows in sp.encoded_batches(iter([batch]), encoder)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 150 << 20
+    finally:
+        tracemalloc.stop()
