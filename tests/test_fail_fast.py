@@ -1,11 +1,13 @@
 """Fail-fast runs on made-up records: where they stop, what they wrote, and clean input."""
 
+import pandas as pd
 import pytest
 
 from contractflow.plans.enrichment import run_enrichment
 from contractflow.products import InvalidRecord
 from contractflow.streaming.enrichment import read_enriched_lines, start_enrichment
 from contractflow.streaming.jobs import await_stop
+from contractflow.streaming.keyed import BAD_ORDER, ORDER as GOOD_ORDER, TierLookup
 from helpers import record, records_df
 
 ORDER = {"orderId": "o", "customerId": "c-1", "amount": 1.0, "currency": "USD", "status": "PAID", "createdAt": "2026-03-01T00:00:00Z"}
@@ -72,3 +74,13 @@ def test_customer_rules_keep_the_last_valid_version(spark, feeds, tmp_path):
         assert sorted((r.order.orderId, r.customerTier) for r in found) == [("a", "GOLD"), ("b", "GOLD")]
     for folder in (run.customers.quarantine_path, stream.quarantine_path):
         assert sorted((r.offset, r.reason) for r in spark.read.parquet(folder).collect()) == [(2, "tier_known"), (3, "email_valid")]
+
+
+def test_nothing_after_a_bad_record_is_joined():
+    lookup = TierLookup()
+    rows = pd.DataFrame({"side": [GOOD_ORDER, GOOD_ORDER, BAD_ORDER, GOOD_ORDER], "us": [9, 5, 5, 1]})
+    kept, stop = lookup._up_to_bad(rows, None)
+    assert (kept["us"].tolist(), stop) == ([5, 5, 1], 5)
+    kept, stop = lookup._up_to_bad(rows[:2], stop)
+    assert (kept["us"].tolist(), stop) == ([5], 5)
+    assert lookup._up_to_bad(rows[:2], None)[0]["us"].tolist() == [9, 5]
