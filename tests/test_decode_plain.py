@@ -104,3 +104,11 @@ def test_decoded_amounts_and_instants_match(spark):
         assert row.orderId == obj["orderId"] and row.currency == obj["currency"]
         checked += 1
     assert checked > 1000
+
+
+def test_generated_code_is_small_enough_to_be_compiled(spark, capsys):
+    """The JVM interprets methods of more than 8000 bytes for ever, which makes decoding slow."""
+    for decoded in (job(spark, os.path.join(DATA_ROOT, "sf0.001")) for job in (decoding.decode_orders, decoding.decode_customers)):
+        decoded.explain("codegen")
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) < 8000
