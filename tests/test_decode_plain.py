@@ -9,6 +9,7 @@ import re
 import pandas as pd
 import pytest
 
+from contractflow.operators import contracts
 from contractflow.plans import decoding
 from contractflow.products import CUSTOMER_FIELDS, ORDER_FIELDS
 from conftest import DATA_ROOT
@@ -108,7 +109,8 @@ def test_decoded_amounts_and_instants_match(spark):
 
 def test_generated_code_is_small_enough_to_be_compiled(spark, capsys):
     """The JVM interprets methods of more than 8000 bytes for ever, which makes decoding slow."""
-    for decoded in (job(spark, os.path.join(DATA_ROOT, "sf0.001")) for job in (decoding.decode_orders, decoding.decode_customers)):
+    records = spark.read.parquet(os.path.join(DATA_ROOT, "sf0.001", "order_topic.parquet"))
+    for decoded in (contracts.decode_orders(records), contracts.decode_customers(records)):
         decoded.explain("codegen")
         sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
         assert sizes and max(sizes) < 8000
